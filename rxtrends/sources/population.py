@@ -7,6 +7,7 @@ four-digit year. Values are text; an empty string means no value.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,13 +83,22 @@ def population_from_release(
 def read_population_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a release CSV as text rows keyed by its own header.
 
-    The header is the row whose first value is ``CDID``; lines before it
-    (a title) and metadata lines after it are kept as rows and later
-    ignored by :func:`population_from_release`, which keeps only year rows.
+    The header is the line whose first value is ``CDID``; it names the
+    columns, and every line is read against those names as text (short
+    lines such as a title get nulls). Title and metadata lines stay as rows
+    and are later ignored by :func:`population_from_release`, which keeps
+    only year rows. Only the one header line reaches the driver.
     """
-    raw = spark.read.option("header", False).option("inferSchema", False).csv(path)
-    header_row = raw.where(F.col("_c0") == "CDID").limit(1).collect()
-    if not header_row:
-        raise ValueError(f"no CDID header row in {path}")
-    names = [str(v) if v is not None else f"_c{i}" for i, v in enumerate(header_row[0])]
-    return raw.toDF(*names).where(F.col("CDID") != "CDID")
+    first = F.split(F.col("value"), ",").getItem(0)
+    header = (
+        spark.read.text(path)
+        .where(F.regexp_replace(first, '"', "") == "CDID")
+        .limit(1)
+        .collect()
+    )
+    if not header:
+        raise ValueError(f"no CDID header line in {path}")
+    names = next(csv.reader([header[0]["value"]]))
+    schema = T.StructType([T.StructField(n or f"_c{i}", T.StringType()) for i, n in enumerate(names)])
+    raw = spark.read.schema(schema).option("header", False).option("mode", "PERMISSIVE").csv(path)
+    return raw.where(F.col("CDID").isNull() | (F.col("CDID") != "CDID"))
