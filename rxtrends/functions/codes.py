@@ -46,6 +46,27 @@ def _leading_digits(prefix: str) -> str:
     return match.group(0) if match else ""
 
 
+def code_prefix_candidates(code: Column | str, prefixes: Iterable[str]) -> Column:
+    """A necessary condition for :func:`code_starts_with_any` that scans can evaluate.
+
+    Each prefix is reduced to its leading digits (digits have no case) and
+    prefixes covered by a shorter one are dropped, leaving a plain OR of
+    ``startswith`` tests that Parquet pushdown accepts.
+    """
+    col = _col(code)
+    digits = sorted({_leading_digits(p.upper()) for p in prefixes}, key=len)
+    if not digits or "" in digits:
+        return F.lit(True)
+    cover: list[str] = []
+    for d in digits:
+        if not any(d.startswith(c) for c in cover):
+            cover.append(d)
+    out = col.startswith(cover[0])
+    for d in cover[1:]:
+        out = out | col.startswith(d)
+    return out
+
+
 def code_starts_with_any(code: Column | str, prefixes: Iterable[str]) -> Column:
     """True when the upper-cased code starts with any upper-cased prefix.
 

@@ -41,10 +41,34 @@ def month_from_file_name(name: Column | str) -> Column:
     must be 01 to 12, so ``EPD_202213`` or ``epd_201405`` give null.
     """
     col = F.col(name) if isinstance(name, str) else name
-    year = F.regexp_extract(col, FILE_NAME_PATTERN, 1).try_cast("int")
-    month = F.regexp_extract(col, FILE_NAME_PATTERN, 2).try_cast("int")
-    valid = col.rlike(FILE_NAME_PATTERN) & (year >= 1) & month.between(1, 12)
-    return F.when(valid, F.make_date(year, month, F.lit(1)))
+    # The nested conditions keep the integer casts away from text that is
+    # not six digits, so they can never fail.
+    year = F.substring(col, 5, 4).cast("int")
+    month = F.substring(col, 9, 2).cast("int")
+    return F.when(
+        col.rlike(FILE_NAME_PATTERN),
+        F.when((year >= 1) & month.between(1, 12), F.make_date(year, month, F.lit(1))),
+    )
+
+
+def file_name_range(
+    name: Column | str, first: str | dt.date | None, last: str | dt.date | None
+) -> Column:
+    """A plain string range on the file name that every ``EPD_yyyyMM`` in range satisfies.
+
+    Names have fixed width, so text order is month order; the range is a
+    necessary condition that Parquet scans evaluate against row-group
+    statistics, ahead of the exact month test.
+    """
+    col = F.col(name) if isinstance(name, str) else name
+    cond = F.lit(True)
+    if first is not None:
+        lo = parse_month(first)
+        cond = cond & (col >= F.lit(f"{FILE_PREFIX}{lo.year:04d}{lo.month:02d}"))
+    if last is not None:
+        hi = parse_month(last)
+        cond = cond & (col <= F.lit(f"{FILE_PREFIX}{hi.year:04d}{hi.month:02d}"))
+    return cond
 
 
 def file_name_for_month(month: Column | str) -> Column:

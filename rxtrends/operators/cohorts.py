@@ -14,9 +14,11 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rxtrends.functions.codes import code_starts_with_any
+from rxtrends.functions.codes import code_prefix_candidates, code_starts_with_any
 from rxtrends.functions.liquid import is_liquid
+from rxtrends.functions.literals import literal_rows
 from rxtrends.functions.rates import per_1000
 
 # Chemicals whose use was boosted by temporary Strep A guidance in winter
@@ -137,9 +139,16 @@ def cohort_dimension(spark, cohorts: Sequence[Cohort] = STANDARD_COHORTS) -> Dat
     Its size is the number of cohort definitions, so it is safe to broadcast.
     """
     rows = [(c.cohort_id, c.title, c.link, c.filter_text(), i) for i, c in enumerate(cohorts)]
-    return spark.createDataFrame(
-        rows, "cohort string, title string, link string, filter_text string, ordinal int"
+    schema = T.StructType(
+        [
+            T.StructField("cohort", T.StringType()),
+            T.StructField("title", T.StringType()),
+            T.StructField("link", T.StringType()),
+            T.StructField("filter_text", T.StringType()),
+            T.StructField("ordinal", T.IntegerType()),
+        ]
     )
+    return literal_rows(spark, rows, schema)
 
 
 def tag_cohorts(
@@ -159,7 +168,7 @@ def tag_cohorts(
     all_prefixes = sorted({p for c in cohorts for p in c.include})
     code_col = F.col(code)
     needs_liquid = any(c.liquid_only for c in cohorts)
-    candidates = rows.where(code_starts_with_any(code_col, all_prefixes))
+    candidates = rows.where(code_prefix_candidates(code_col, all_prefixes))
     if needs_liquid:
         candidates = candidates.withColumn("_liquid", is_liquid(name))
     liquid = F.col("_liquid") if needs_liquid else None

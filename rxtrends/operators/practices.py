@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxtrends.functions.codes import UNATTRIBUTED_PRACTICE_SUFFIX, code_starts_with_any
+from rxtrends.functions.codes import UNATTRIBUTED_PRACTICE_SUFFIX, code_prefix_candidates
 from rxtrends.functions.rates import safe_ratio
 from rxtrends.operators.cohorts import BASE_COHORTS, Cohort
 
@@ -57,7 +57,7 @@ def tag_base_cohorts(kept: DataFrame, cohorts: Sequence[Cohort] = BASE_COHORTS)
         F.array(*[F.when(c.predicate(F.col("bnf_code")), F.lit(c.cohort_id)) for c in cohorts])
     )
     prefixes = sorted({p for c in cohorts for p in c.include})
-    return kept.where(code_starts_with_any("bnf_code", prefixes)).withColumn(
+    return kept.where(code_prefix_candidates("bnf_code", prefixes)).withColumn(
         "cohort", F.explode(tags)
     )
 

@@ -24,9 +24,10 @@ from rxtrends.functions.periods import (
     parse_month,
     period_range,
 )
+from rxtrends.functions.literals import literal_rows
 from rxtrends.operators.rollup import monthly_rollup
 from rxtrends.plans.storage import read_if_exists, replace_partitions
-from rxtrends.schemas import ROLLUP_COLUMNS
+from rxtrends.schemas import ROLLUP_COLUMNS, ROLLUP_SCHEMA
 from rxtrends.sources.catalogue import resolve_months
 from rxtrends.sources.extracts import SOURCE_FILE_COLUMN, scan_raw_lines
 from rxtrends.sources.stored import read_rollup
@@ -42,6 +43,15 @@ LOAD_RECORD_SCHEMA = T.StructType(
 )
 
 
+_LOAD_SCHEMA = T.StructType(
+    [
+        T.StructField("month", T.DateType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("kind", T.StringType()),
+    ]
+)
+
+
 @dataclass(frozen=True)
 class RollupStore:
     """Locations of a stored monthly rollup and its load record."""
@@ -62,9 +72,7 @@ class RollupStore:
             return read_rollup(spark, self.rollup_path)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                from rxtrends.schemas import ROLLUP_SCHEMA
-
-                return spark.createDataFrame([], ROLLUP_SCHEMA)
+                return literal_rows(spark, [], ROLLUP_SCHEMA)
             raise
 
     def recorded(self, spark: SparkSession) -> DataFrame:
@@ -75,11 +83,9 @@ class RollupStore:
         """Append completed month loads to the record."""
         if not loads:
             return
-        rows = spark.createDataFrame(
-            [(m, None, url, kind) for m, url in loads],
-            "month date, file_name string, url string, kind string",
-        )
-        rows = rows.select(
+        rows = literal_rows(
+            spark, [(m, url, kind) for m, url in loads], _LOAD_SCHEMA
+        ).select(
             "month",
             file_name_for_month("month").alias("file_name"),
             "url",

@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from rxtrends.functions.literals import literal_rows
+
 
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a Parquet folder, or an empty DataFrame of ``schema`` when it does not exist yet."""
@@ -15,7 +17,7 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
+            return literal_rows(spark, [], schema)
         raise
 
 

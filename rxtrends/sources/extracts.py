@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxtrends.functions.periods import month_from_file_name, parse_month
+from rxtrends.functions.periods import file_name_range, month_from_file_name, parse_month
 from rxtrends.schemas import RAW_COLUMNS, RAW_SCAN_COLUMNS
 
 # Column of a landed table that names the extract file of each line.
@@ -101,7 +101,8 @@ def scan_raw_lines(
     """
     if SOURCE_FILE_COLUMN not in landed.columns:
         raise ValueError(f"landed lines need a {SOURCE_FILE_COLUMN} column")
-    bound = bind_raw_columns(landed, month_from_file_name(F.col(SOURCE_FILE_COLUMN)))
+    in_range = landed.where(file_name_range(SOURCE_FILE_COLUMN, first, last))
+    bound = bind_raw_columns(in_range, month_from_file_name(F.col(SOURCE_FILE_COLUMN)))
     return bound.where(month_filter(first, last)).select(*RAW_SCAN_COLUMNS)
 
 

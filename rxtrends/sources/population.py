@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxtrends.functions.literals import literal_rows
+
 # Geography column used for rates: the population of England.
 DEFAULT_GEOGRAPHY = "ENPOP"
 
@@ -50,34 +52,50 @@ def population_from_release(
         value = F.nullif(F.trim(value), F.lit("")).try_cast("bigint")
     else:
         value = value.cast("bigint")
-    years = (
-        release.where(F.col(year_column).rlike(YEAR_PATTERN))
-        .select(F.col(year_column).cast("int").alias("year"), value.alias("population"))
-        .distinct()
+    from_file = release.where(F.col(year_column).rlike(YEAR_PATTERN)).select(
+        F.col(year_column).cast("int").alias("year"),
+        value.alias("population"),
+        F.lit(True).alias("_file"),
+    )
+    extra = literal_rows(
+        release.sparkSession,
+        [(int(y), int(p), False) for y, p in sorted(assumed.items())],
+        _CANDIDATE_SCHEMA,
+    )
+    # One aggregation per year: file rows win over assumed ones, identical
+    # file rows count once, and different file values fail the job.
+    file_pop = F.when(F.col("_file"), F.col("population"))
+    per_year = from_file.unionByName(extra).groupBy("year").agg(
+        F.count(F.when(F.col("_file"), F.lit(1))).alias("_n"),
+        F.count(file_pop).alias("_n_values"),
+        F.min(file_pop).alias("_lo"),
+        F.max(file_pop).alias("_hi"),
+        F.max(F.when(~F.col("_file"), F.col("population"))).alias("_assumed"),
     )
-    checked = years.groupBy("year").agg(
-        F.count(F.lit(1)).alias("n"), F.first("population").alias("population")
+    conflict = (F.col("_lo") != F.col("_hi")) | (
+        (F.col("_n_values") > 0) & (F.col("_n_values") < F.col("_n"))
     )
     message = F.concat(
         F.lit("population release has different values for year "), F.col("year").cast("string")
     )
-    from_file = checked.select(
+    in_file = F.col("_n") > 0
+    population = F.when(
+        in_file, F.when(conflict, F.raise_error(message)).otherwise(F.col("_lo"))
+    ).otherwise(F.col("_assumed"))
+    return per_year.select(
         "year",
-        F.when(F.col("n") > 1, F.raise_error(message))
-        .otherwise(F.col("population"))
-        .cast("bigint")
-        .alias("population"),
-        F.lit("file").alias("source"),
+        population.cast("bigint").alias("population"),
+        F.when(in_file, F.lit("file")).otherwise(F.lit("assumed")).alias("source"),
     )
-    if not assumed:
-        return from_file
-    spark = release.sparkSession
-    extra = spark.createDataFrame(
-        [(int(y), int(p), "assumed") for y, p in sorted(assumed.items())],
-        "year int, population bigint, source string",
-    )
-    missing = extra.join(from_file.select("year"), "year", "left_anti")
-    return from_file.unionByName(missing)
+
+
+_CANDIDATE_SCHEMA = T.StructType(
+    [
+        T.StructField("year", T.IntegerType()),
+        T.StructField("population", T.LongType()),
+        T.StructField("_file", T.BooleanType()),
+    ]
+)
 
 
 def read_population_csv(spark: SparkSession, path: str) -> DataFrame:
