@@ -1,11 +1,13 @@
 """Seasonal profile clustering of chemicals by iterated nearest-centre assignment.
 
-Each chemical's profile is its 12 monthly shares of items. Profiles are
-computed by Spark and checkpointed; every iteration is one distributed
-aggregation that assigns each chemical to its nearest centre and averages
-the members of each centre. Only the k centres (k x 12 numbers) travel to
-the driver between iterations, so the driver holds a fixed amount of data
-however many chemicals there are.
+Each chemical's profile is an array of its 12 monthly shares of items.
+Profiles are computed by Spark and checkpointed. The k centres travel as
+one array literal inside a fixed expression (distances by ``zip_with`` and
+``aggregate``, nearest centre by ``array_min``), so every round runs the
+same compiled plan: one distributed aggregation that assigns each chemical
+and averages each centre's members. Only the k x 12 centre values and a
+count of changed assignments reach the driver between rounds, however many
+chemicals there are.
 """
 
 from __future__ import annotations
@@ -19,36 +21,38 @@ MONTHS = list(range(1, 13))
 
 
 def seasonal_profiles(kept_lines: DataFrame) -> DataFrame:
-    """``chemical_code``, ``total_items`` and shares ``m1`` .. ``m12`` for chemicals with items > 0."""
+    """``chemical_code``, ``total_items`` and ``profile`` (12 monthly shares) per chemical.
+
+    Only chemicals with positive total items are kept.
+    """
     per_month = kept_lines.groupBy(
         hierarchy_prefix(F.upper("bnf_code"), CHEMICAL_LEN).alias("chemical_code"),
         F.month("month").alias("month_no"),
     ).agg(F.sum("items").alias("items"))
     wide = per_month.groupBy("chemical_code").pivot("month_no", MONTHS).agg(F.first("items"))
-    total = sum((F.coalesce(F.col(f"`{m}`"), F.lit(0)) for m in MONTHS), F.lit(0))
-    wide = wide.withColumn("total_items", total.cast("bigint")).where(F.col("total_items") > 0)
-    shares = [
-        (F.coalesce(F.col(f"`{m}`"), F.lit(0)).cast("double") / F.col("total_items").cast("double")).alias(f"m{m}")
-        for m in MONTHS
-    ]
-    return wide.select("chemical_code", "total_items", *shares)
+    counts = [F.coalesce(F.col(f"`{m}`"), F.lit(0)) for m in MONTHS]
+    total = sum(counts[1:], counts[0]).cast("bigint")
+    wide = wide.select("chemical_code", F.array(*counts).alias("_counts"), total.alias("total_items"))
+    profile = F.transform("_counts", lambda c: c.cast("double") / F.col("total_items").cast("double"))
+    return wide.where(F.col("total_items") > 0).select(
+        "chemical_code", "total_items", profile.alias("profile")
+    )
 
 
-def _distance(centre: list[float]) -> Column:
-    sq = sum(((F.col(f"m{m}") - F.lit(float(c))) ** 2 for m, c in zip(MONTHS, centre)), F.lit(0.0))
-    return F.sqrt(sq)
+def _double(v: float) -> str:
+    return f"CAST('{float(v)!r}' AS DOUBLE)"
 
 
-def _nearest(centres: list[list[float]]) -> tuple[Column, Column]:
-    """Index of the nearest centre (ties to the lower index) and the distance to it."""
-    dists = [_distance(c) for c in centres]
-    best_i: Column = F.lit(0)
-    best_d: Column = dists[0]
-    for i, d in enumerate(dists[1:], start=1):
-        closer = d < best_d
-        best_i = F.when(closer, F.lit(i)).otherwise(best_i)
-        best_d = F.when(closer, d).otherwise(best_d)
-    return best_i.cast("int"), best_d
+def _nearest(centres: list[list[float]]) -> Column:
+    """Struct ``(d, i)``: distance to and index of the nearest centre, ties to the lower index."""
+    literal = "array(" + ", ".join(
+        "array(" + ", ".join(_double(v) for v in c) + ")" for c in centres
+    ) + ")"
+    return F.expr(
+        f"array_min(transform({literal}, (c, i) -> named_struct("
+        "'d', sqrt(aggregate(zip_with(profile, c, (a, b) -> (a - b) * (a - b)), 0D, (s, x) -> s + x)),"
+        " 'i', i)))"
+    )
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 3, max_iterations: int = 100) -> DataFrame:
@@ -62,11 +66,10 @@ def cluster_profiles(profiles: DataFrame, k: int = 3, max_iterations: int = 100)
     ``chemical_code``, ``cluster``, ``distance``, ``total_items``.
     """
     profiles = profiles.checkpoint()
-    share_cols = [f"m{m}" for m in MONTHS]
     seeds = (
         profiles.orderBy(F.col("total_items").desc(), F.col("chemical_code"))
         .limit(k)
-        .select(*share_cols)
+        .select("profile")
         .collect()
     )
     if not seeds:
@@ -76,28 +79,30 @@ def cluster_profiles(profiles: DataFrame, k: int = 3, max_iterations: int = 100)
             F.lit(None).cast("double").alias("distance"),
             "total_items",
         )
-    centres = [[float(v) for v in row] for row in seeds]
+    centres = [[float(v) for v in row["profile"]] for row in seeds]
     previous: list[list[float]] | None = None
     for _ in range(max_iterations):
-        cluster, _dist = _nearest(centres)
-        changed = F.lit(True) if previous is None else (cluster != _nearest(previous)[0])
+        cluster = _nearest(centres)["i"]
+        changed = F.lit(True) if previous is None else (cluster != _nearest(previous)["i"])
         stats = (
-            profiles.select(cluster.alias("cluster"), changed.alias("_changed"), *share_cols)
+            profiles.select(cluster.alias("cluster"), changed.alias("_changed"), "profile")
             .groupBy("cluster")
             .agg(
                 F.count(F.when(F.col("_changed"), F.lit(1))).alias("_changed"),
-                *[F.avg(c).alias(c) for c in share_cols],
+                *[F.avg(F.col("profile")[m - 1]).alias(f"m{m}") for m in MONTHS],
             )
             .collect()
         )
-        n_changed = sum(int(r["_changed"]) for r in stats)
-        if previous is not None and n_changed == 0:
+        if previous is not None and sum(int(r["_changed"]) for r in stats) == 0:
             break
         moved = [list(c) for c in centres]
         for r in stats:
-            moved[int(r["cluster"])] = [float(r[c]) for c in share_cols]
+            moved[int(r["cluster"])] = [float(r[f"m{m}"]) for m in MONTHS]
         previous, centres = centres, moved
-    cluster, dist = _nearest(centres)
+    best = _nearest(centres)
     return profiles.select(
-        "chemical_code", cluster.alias("cluster"), dist.alias("distance"), "total_items"
+        "chemical_code",
+        best["i"].cast("int").alias("cluster"),
+        best["d"].alias("distance"),
+        "total_items",
     )
