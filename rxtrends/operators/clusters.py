@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtrends.functions.codes import CHEMICAL_LEN, hierarchy_prefix
+from rxtrends.functions.materialize import materialize
 
 MONTHS = list(range(1, 13))
 
@@ -65,7 +66,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 3, max_iterations: int = 100)
     members; rounds stop when no assignment changes. Returns
     ``chemical_code``, ``cluster``, ``distance``, ``total_items``.
     """
-    profiles = profiles.checkpoint()
+    profiles = materialize(profiles)
     seeds = (
         profiles.orderBy(F.col("total_items").desc(), F.col("chemical_code"))
         .limit(k)

@@ -26,7 +26,7 @@ from rxtrends.functions.periods import (
 )
 from rxtrends.functions.literals import literal_rows
 from rxtrends.operators.rollup import monthly_rollup
-from rxtrends.plans.storage import read_if_exists, replace_partitions
+from rxtrends.plans.storage import materialize, read_if_exists, replace_partitions
 from rxtrends.schemas import ROLLUP_COLUMNS, ROLLUP_SCHEMA
 from rxtrends.sources.catalogue import resolve_months
 from rxtrends.sources.extracts import SOURCE_FILE_COLUMN, scan_raw_lines
@@ -120,7 +120,7 @@ def _write_months(spark: SparkSession, store: RollupStore, rollup: DataFrame, mo
     # Checkpointing materialises the (small) rollup in the shared folder: the
     # partition listing and the write then read it instead of the raw lines,
     # and a lost executor does not send the write back to the raw scan.
-    materialised = rollup.select(*ROLLUP_COLUMNS).checkpoint()
+    materialised = materialize(rollup.select(*ROLLUP_COLUMNS))
     replace_partitions(materialised, store.rollup_path, "month", months, sort_by=["bnf_code"])
 
 
@@ -140,7 +140,12 @@ def incremental_backfill(
     finds nothing pending and writes nothing.
     """
     pending = pending_periods(spark, store, first, last)
-    resolved = resolve_months(spark, catalogue, months=pending).collect()
+    # One row per pending month (bounded by the range), checked here so the
+    # job fails before anything is written.
+    resolved = resolve_months(spark, catalogue, months=pending, fail=False).collect()
+    bad = sorted(f"{r['file_name']}={r['n_entries']}" for r in resolved if r["n_entries"] != 1)
+    if bad:
+        raise ValueError("months without exactly one catalogue entry: " + ", ".join(bad))
     if resolved:
         months = [r["month"] for r in resolved]
         _write_months(spark, store, _roll_up_months(landed, months), months)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rxtrends.functions.periods import parse_month
 from rxtrends.plans.publish import read_series_table
-from rxtrends.plans.storage import replace_partitions
+from rxtrends.plans.storage import materialize, replace_partitions
 from rxtrends.schemas import SERIES_COLUMNS
 
 DEFAULT_UPSERT_MONTHS = ("2022-12", "2023-01", "2023-02")
@@ -41,6 +41,6 @@ def upsert_series_months(
     if not affected:
         return stored
     kept = stored.where(~in_months & F.col("cohort").isin(affected))
-    merged = kept.unionByName(fresh).checkpoint()
+    merged = materialize(kept.unionByName(fresh))
     replace_partitions(merged, stored_path, "cohort", affected, sort_by=["date"])
     return read_series_table(spark, stored_path)

@@ -101,9 +101,12 @@ def scan_raw_lines(
     """
     if SOURCE_FILE_COLUMN not in landed.columns:
         raise ValueError(f"landed lines need a {SOURCE_FILE_COLUMN} column")
-    in_range = landed.where(file_name_range(SOURCE_FILE_COLUMN, first, last))
-    bound = bind_raw_columns(in_range, month_from_file_name(F.col(SOURCE_FILE_COLUMN)))
-    return bound.where(month_filter(first, last)).select(*RAW_SCAN_COLUMNS)
+    # File names have fixed width, so for a valid name the text range is the
+    # month range: the exact test only has to check that the name is valid,
+    # and the text range is evaluated by the Parquet scan.
+    month = month_from_file_name(F.col(SOURCE_FILE_COLUMN))
+    in_range = landed.where(file_name_range(SOURCE_FILE_COLUMN, first, last) & month.isNotNull())
+    return bind_raw_columns(in_range, month).select(*RAW_SCAN_COLUMNS)
 
 
 def read_raw_csv(

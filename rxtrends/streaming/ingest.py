@@ -14,7 +14,7 @@ from rxtrends.operators.cohorts import STANDARD_COHORTS, cohort_series
 from rxtrends.operators.fact import build_fact
 from rxtrends.operators.quality import with_quarantine_reason
 from rxtrends.operators.rollup import monthly_rollup
-from rxtrends.plans.storage import read_if_exists, replace_partitions
+from rxtrends.plans.storage import materialize, read_if_exists, replace_partitions
 from rxtrends.schemas import ROLLUP_COLUMNS, ROLLUP_KEYS, ROLLUP_SCHEMA, SERIES_COLUMNS
 from rxtrends.sources.extracts import scan_raw_lines
 from rxtrends.sources.stored import read_rollup
@@ -75,7 +75,7 @@ def merge_rollup_updates(spark: SparkSession, updates: DataFrame, rollup_path: s
     updated keys take the new totals, and only those months are rewritten.
     Returns the merged rows of the touched months and the months.
     """
-    changed = updates.select(*ROLLUP_COLUMNS).checkpoint()
+    changed = materialize(updates.select(*ROLLUP_COLUMNS))
     months = _months_of(changed)
     if not months:
         return changed, months
@@ -84,7 +84,7 @@ def merge_rollup_updates(spark: SparkSession, updates: DataFrame, rollup_path: s
     s, u = touched.alias("s"), changed.select(*ROLLUP_KEYS).alias("u")
     cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"u.{k}")) for k in ROLLUP_KEYS]
     kept = s.join(u, cond, "left_anti").select(*ROLLUP_COLUMNS)
-    merged = kept.unionByName(changed).checkpoint()
+    merged = materialize(kept.unionByName(changed))
     replace_partitions(merged, rollup_path, "month", months, sort_by=["bnf_code"])
     return merged, months
 
@@ -150,7 +150,7 @@ def run_cohort_series_ingest(
         if not months:
             return
         series = cohort_series(build_fact(merged, population), STANDARD_COHORTS)
-        rows = series.withColumnRenamed("date", "month").checkpoint()
+        rows = materialize(series.withColumnRenamed("date", "month"))
         replace_partitions(rows, series_path, "month", months, sort_by=["cohort"])
 
     updates = rollup_updates(landing_stream(spark, landing_dir, max_files_per_trigger), first, last)
@@ -190,7 +190,7 @@ def run_quarantine_ingest(
     quarantine_path, passed_path = f"{base}/quarantine", f"{base}/passed"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        checked = with_quarantine_reason(batch).checkpoint()
+        checked = materialize(with_quarantine_reason(batch))
         failing = checked.where(F.col("reason").isNotNull()).select(
             "source_file",
             F.col("PRACTICE_CODE").alias("practice_code"),
