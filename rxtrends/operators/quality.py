@@ -126,27 +126,37 @@ def raw_quality_report(landed: DataFrame) -> DataFrame:
 def late_lines(landed: DataFrame, grace_days: int = 7) -> DataFrame:
     """Per extract file: first and last landing, and lines landing after the grace period.
 
-    The first landing per file is aggregated first and joined back on the
-    file name; the per-file table has one row per file, so adaptive
-    execution broadcasts it instead of shuffling the lines.
+    Lines are first counted per (file, landing time): deliveries arrive in
+    batches, so this partial aggregation shrinks the data by orders of
+    magnitude before anything is joined, and no file's lines ever meet in
+    one task. The per-file first landing is then joined back onto those
+    counts, both sides small.
     """
-    per_file = landed.groupBy("source_file").agg(
+    arrivals = landed.groupBy("source_file", "landed_at").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("ITEMS").alias("_items")
+    )
+    per_file = arrivals.groupBy("source_file").agg(
         F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed")
     )
     cutoff = F.col("first_landed") + F.make_dt_interval(F.lit(grace_days))
     late = F.col("landed_at") > cutoff
-    joined = landed.select("source_file", "landed_at", "ITEMS").join(per_file, "source_file")
+    joined = arrivals.join(per_file, "source_file")
     agg = joined.groupBy("source_file", "first_landed", "last_landed").agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.count(F.when(late, F.lit(1))).cast("bigint").alias("late_lines"),
-        F.coalesce(F.sum(F.when(late, F.col("ITEMS"))), F.lit(0)).cast("bigint").alias("late_items"),
-    )
-    delay = F.floor(
-        (F.unix_micros(F.col("last_landed").cast("timestamp")) - F.unix_micros(F.col("first_landed").cast("timestamp")))
-        / F.lit(86400 * 1000000)
-    ).cast("int")
+        F.sum("_n").cast("bigint").alias("lines"),
+        F.coalesce(F.sum(F.when(late, F.col("_n"))), F.lit(0)).cast("bigint").alias("late_lines"),
+        F.coalesce(F.sum(F.when(late, F.col("_items"))), F.lit(0)).cast("bigint").alias("late_items"),
+    )
+    micros = F.unix_micros(F.col("last_landed").cast("timestamp")) - F.unix_micros(
+        F.col("first_landed").cast("timestamp")
+    )
+    delay = F.floor(micros / F.lit(86400 * 1000000)).cast("int")
     return agg.select(
-        "source_file", "first_landed", "last_landed", "lines", "late_lines", "late_items",
+        "source_file",
+        "first_landed",
+        "last_landed",
+        "lines",
+        "late_lines",
+        "late_items",
         delay.alias("max_delay_days"),
     )
 

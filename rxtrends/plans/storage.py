@@ -34,6 +34,7 @@ def replace_partitions(
     column: str,
     values: Iterable,
     sort_by: list[str] | None = None,
+    present: Iterable | None = None,
 ) -> None:
     """Replace the partitions ``column=value`` of ``path`` for every value in ``values``.
 
@@ -44,10 +45,14 @@ def replace_partitions(
     partition disappear. Partitions not requested are left untouched;
     ``df`` must only hold rows of requested values. Callers pass a
     materialised ``df`` (checkpointed or freshly read) so a retry does not
-    recompute it from its sources.
+    recompute it from its sources. ``present``, when the caller already
+    knows which values ``df`` holds, saves the job that finds them.
     """
     wanted = {_partition_value(v) for v in values}
-    present = {_partition_value(r[0]) for r in df.select(column).distinct().collect()}
+    if present is None:
+        present = {_partition_value(r[0]) for r in df.select(column).distinct().collect()}
+    else:
+        present = {_partition_value(v) for v in present}
     extra = present - wanted
     if extra:
         raise ValueError(f"rows for partitions that were not requested: {sorted(extra)[:5]}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +15,7 @@ from rxtrends.operators.cohorts import STANDARD_COHORTS, cohort_series
 from rxtrends.operators.fact import build_fact
 from rxtrends.operators.quality import with_quarantine_reason
 from rxtrends.operators.rollup import monthly_rollup
-from rxtrends.plans.storage import materialize, read_if_exists, replace_partitions
+from rxtrends.plans.storage import read_if_exists, replace_partitions
 from rxtrends.schemas import ROLLUP_COLUMNS, ROLLUP_KEYS, ROLLUP_SCHEMA, SERIES_COLUMNS
 from rxtrends.sources.extracts import scan_raw_lines
 from rxtrends.sources.stored import read_rollup
@@ -68,25 +69,32 @@ def _months_of(df: DataFrame) -> list[dt.date]:
     return [r[0] for r in df.select("month").distinct().collect()]
 
 
-def merge_rollup_updates(spark: SparkSession, updates: DataFrame, rollup_path: str) -> tuple[DataFrame, list]:
+def merge_rollup_updates(spark: SparkSession, updates: DataFrame, rollup_path: str) -> list:
     """Merge changed rollup rows (full totals) into the stored rollup, month by month.
 
     Stored rows of the touched months whose key was not updated are kept,
-    updated keys take the new totals, and only those months are rewritten.
-    Returns the merged rows of the touched months and the months.
+    updated keys take the new totals, and only those months are rewritten,
+    in one job that reads the old files before its commit replaces them.
+    Returns the touched months.
     """
-    changed = materialize(updates.select(*ROLLUP_COLUMNS))
+    changed = updates.select(*ROLLUP_COLUMNS)
     months = _months_of(changed)
     if not months:
-        return changed, months
+        return months
     stored = read_if_exists(spark, rollup_path, _partitioned(ROLLUP_SCHEMA, "month"))
     touched = stored.where(F.col("month").isin(months)).select(*ROLLUP_COLUMNS)
     s, u = touched.alias("s"), changed.select(*ROLLUP_KEYS).alias("u")
     cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"u.{k}")) for k in ROLLUP_KEYS]
     kept = s.join(u, cond, "left_anti").select(*ROLLUP_COLUMNS)
-    merged = materialize(kept.unionByName(changed))
-    replace_partitions(merged, rollup_path, "month", months, sort_by=["bnf_code"])
-    return merged, months
+    merged = kept.unionByName(changed)
+    replace_partitions(merged, rollup_path, "month", months, sort_by=["bnf_code"], present=months)
+    return months
+
+
+def _persisted(batch: DataFrame) -> DataFrame:
+    # A micro-batch is read more than once by the sink; persisting it keeps
+    # the stateful aggregation from running again for each read.
+    return batch.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _run(query_builder, checkpoint_location: str) -> None:
@@ -113,7 +121,11 @@ def run_rollup_ingest(
     rollup_path = f"{base}/rollup"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_rollup_updates(batch.sparkSession, batch, rollup_path)
+        updates = _persisted(batch)
+        try:
+            merge_rollup_updates(batch.sparkSession, updates, rollup_path)
+        finally:
+            updates.unpersist()
 
     updates = rollup_updates(landing_stream(spark, landing_dir, max_files_per_trigger), first, last)
     _run(updates.writeStream.outputMode("update").foreachBatch(sink), f"{base}/_stream_rollup")
@@ -146,12 +158,21 @@ def run_cohort_series_ingest(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        merged, months = merge_rollup_updates(session, batch, rollup_path)
+        updates = _persisted(batch)
+        try:
+            months = merge_rollup_updates(session, updates, rollup_path)
+        finally:
+            updates.unpersist()
         if not months:
             return
-        series = cohort_series(build_fact(merged, population), STANDARD_COHORTS)
-        rows = materialize(series.withColumnRenamed("date", "month"))
-        replace_partitions(rows, series_path, "month", months, sort_by=["cohort"])
+        # The touched months are read back whole from the rewritten rollup.
+        month_rows = read_rollup(session, rollup_path).where(F.col("month").isin(months))
+        series = cohort_series(build_fact(month_rows, population), STANDARD_COHORTS)
+        rows = series.withColumnRenamed("date", "month").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            replace_partitions(rows, series_path, "month", months, sort_by=["cohort"])
+        finally:
+            rows.unpersist()
 
     updates = rollup_updates(landing_stream(spark, landing_dir, max_files_per_trigger), first, last)
     _run(updates.writeStream.outputMode("update").foreachBatch(sink), f"{base}/_stream_series")
@@ -190,7 +211,7 @@ def run_quarantine_ingest(
     quarantine_path, passed_path = f"{base}/quarantine", f"{base}/passed"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(with_quarantine_reason(batch))
+        checked = with_quarantine_reason(batch).persist(StorageLevel.MEMORY_AND_DISK)
         failing = checked.where(F.col("reason").isNotNull()).select(
             "source_file",
             F.col("PRACTICE_CODE").alias("practice_code"),
@@ -210,6 +231,7 @@ def run_quarantine_ingest(
             )
         if on_passing is not None:
             on_passing(ok, batch_id)
+        checked.unpersist()
 
     stream = landing_stream(spark, landing_dir, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(sink), f"{base}/_stream_quarantine")
