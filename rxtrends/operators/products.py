@@ -13,6 +13,7 @@ from rxtrends.functions.codes import (
     hierarchy_prefix,
 )
 from rxtrends.functions.liquid import is_liquid
+from rxtrends.functions.materialize import materialize
 from rxtrends.functions.rates import per_1000, safe_ratio
 
 
@@ -44,16 +45,16 @@ def liquid_rule_disagreements(lines: DataFrame, column: str = "BNF_DESCRIPTION")
     return classified.where(F.col("liquid") != F.col("liquid_folded"))
 
 
-def _second_first_month(pairs: DataFrame, key: str, value: str) -> DataFrame:
-    """Per key, the month by which a second distinct value has appeared."""
-    firsts = pairs.where(F.col(value).isNotNull()).groupBy(key, value).agg(
-        F.min("month").alias("_fm")
+def _second_first_month(firsts: DataFrame, value: str) -> DataFrame:
+    """Per code, the month by which a second distinct non-null ``value`` has appeared."""
+    per_value = firsts.where(F.col(value).isNotNull()).groupBy("bnf_code", value).agg(
+        F.min("_fm").alias("_fm")
     )
-    w = Window.partitionBy(key).orderBy("_fm", value)
+    w = Window.partitionBy("bnf_code").orderBy("_fm", value)
     return (
-        firsts.select(key, "_fm", F.row_number().over(w).alias("_rn"))
+        per_value.select("bnf_code", "_fm", F.row_number().over(w).alias("_rn"))
         .where(F.col("_rn") == 2)
-        .select(key, F.col("_fm").alias("_variant"))
+        .select("bnf_code", F.col("_fm").alias("_variant"))
     )
 
 
@@ -65,15 +66,25 @@ def description_variants(lines: DataFrame) -> DataFrame:
     first month by which the code has shown a second distinct description
     or label, which is the month its wording first differs from the wording
     of its earliest month.
+
+    Raw lines pass through a single partial aggregation to their distinct
+    (code, description, label) combinations with the first month of each;
+    every later step, including the window per code, runs on that small
+    table, which is materialised once so the raw lines are scanned once.
     """
-    pairs = lines.select("month", "bnf_code", "bnf_name", "bnf_chapter")
-    counts = pairs.groupBy("bnf_code").agg(
+    firsts = materialize(
+        lines.groupBy("bnf_code", "bnf_name", "bnf_chapter").agg(F.min("month").alias("_fm"))
+    )
+    counts = firsts.groupBy("bnf_code").agg(
         F.countDistinct("bnf_name").alias("n_descriptions"),
         F.countDistinct("bnf_chapter").alias("n_labels"),
     ).where((F.col("n_descriptions") > 1) | (F.col("n_labels") > 1))
-    variants = _second_first_month(pairs, "bnf_code", "bnf_name").unionByName(
-        _second_first_month(pairs, "bnf_code", "bnf_chapter")
-    ).groupBy("bnf_code").agg(F.min("_variant").alias("first_variant_month"))
+    variants = (
+        _second_first_month(firsts, "bnf_name")
+        .unionByName(_second_first_month(firsts, "bnf_chapter"))
+        .groupBy("bnf_code")
+        .agg(F.min("_variant").alias("first_variant_month"))
+    )
     return counts.join(variants, "bnf_code", "left").select(
         "bnf_code", "n_descriptions", "n_labels", "first_variant_month"
     )
