@@ -44,13 +44,19 @@ RAW_LINE_SCHEMA = T.StructType(
 )
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Lines arriving as Parquet files in ``landing_dir``, oldest files first."""
-    return (
-        spark.readStream.schema(RAW_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+def landing_stream(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Lines arriving as Parquet files in ``landing_dir``, oldest files first.
+
+    By default each micro-batch takes every file landed since the last one,
+    which keeps the per-batch merge cost low when a backlog arrives;
+    ``max_files_per_trigger`` caps a batch instead.
+    """
+    reader = spark.readStream.schema(RAW_LINE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def rollup_updates(
@@ -110,7 +116,7 @@ def run_rollup_ingest(
     root: str,
     first: str | dt.date = DEFAULT_FIRST_MONTH,
     last: str | dt.date = DEFAULT_LAST_MONTH,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every landed file not yet processed and return the stored rollup.
 
@@ -144,7 +150,7 @@ def run_cohort_series_ingest(
     population: DataFrame,
     first: str | dt.date = DEFAULT_FIRST_MONTH,
     last: str | dt.date = DEFAULT_LAST_MONTH,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep the rollup and the 16 cohort series current as lines land.
 
@@ -195,7 +201,7 @@ def run_quarantine_ingest(
     spark: SparkSession,
     landing_dir: str,
     root: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     on_passing: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
     """Validate landed lines as they arrive; divert failures to ``<root>/quarantine``.

@@ -140,3 +140,21 @@ def test_series_csv_rejects_fractional_items(spark, scratch):
     _write(f"{scratch}/t/x.csv", "date,items,ItemsPer1000\n2014-01-01,5.5,0.5\n")
     with pytest.raises(Exception, match="whole number"):
         read_series_csv(spark, f"{scratch}/t").collect()
+
+
+def test_manifest_json_resolves_months(spark, scratch):
+    from rxtrends.sources.manifest import read_manifest
+
+    # A made-up catalogue document for the test.
+    doc = (
+        '{"result": {"resources": ['
+        '{"name": "EPD_202301", "url": "https://files.example.org/a", "last_modified": "2023-03-01T00:00:00"},'
+        '{"name": "EPD_SNOMED_202301", "url": "https://files.example.org/b", "last_modified": "2023-03-01T00:00:00"},'
+        '{"name": "EPD_202302", "url": "https://files.example.org/c", "last_modified": "2023-04-01T00:00:00"}'
+        "]}}"
+    )
+    _write(f"{scratch}/manifest.json", doc)
+    listing = read_manifest(spark, f"{scratch}/manifest.json")
+    assert listing.count() == 3
+    got = resolve_months(spark, listing, "2023-01", "2023-02").collect()
+    assert [r["url"] for r in got] == ["https://files.example.org/a", "https://files.example.org/c"]
