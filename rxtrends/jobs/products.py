@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxtrends.jobs.inputs import analysis_lines, fact_rows, landed_lines, scanned_lines
+from rxtrends.functions.periods import month_from_file_name
+from rxtrends.jobs.inputs import analysis_lines, fact_rows, landed_lines
 from rxtrends.jobs.reference_sql import with_base
 from rxtrends.operators import clusters, products
 
@@ -71,7 +73,13 @@ FROM counts c WHERE c.n_descriptions > 1 OR c.n_labels > 1
 
 def code_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product dimension: each code, its prefixes, months seen and description count."""
-    return products.code_hierarchy(scanned_lines(spark, tables_dir, None, None))
+    landed = landed_lines(spark, tables_dir)
+    lines = landed.select(
+        month_from_file_name(F.col("source_file")).alias("month"),
+        F.col("BNF_CODE").alias("bnf_code"),
+        F.col("BNF_DESCRIPTION").alias("bnf_name"),
+    )
+    return products.code_hierarchy(lines)
 
 
 CODE_HIERARCHY_SQL = with_base(
@@ -80,7 +88,7 @@ SELECT BNF_CODE AS bnf_code, left(BNF_CODE, 2) AS chapter_code, left(BNF_CODE, 4
        left(BNF_CODE, 6) AS subsection_code, left(BNF_CODE, 9) AS chemical_code,
        min(month) AS first_month, max(month) AS last_month,
        count(DISTINCT BNF_DESCRIPTION) AS n_descriptions
-FROM lines WHERE month IS NOT NULL GROUP BY BNF_CODE
+FROM lines GROUP BY BNF_CODE
 """
 )
 
