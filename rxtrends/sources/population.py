@@ -65,7 +65,10 @@ def population_from_release(
     # One aggregation per year: file rows win over assumed ones, identical
     # file rows count once, and different file values fail the job.
     file_pop = F.when(F.col("_file"), F.col("population"))
-    per_year = from_file.unionByName(extra).groupBy("year").agg(
+    # The release is a fixed-size text table (one row per year, under 10,000
+    # rows), so it is gathered into one partition and aggregated there,
+    # without a shuffle.
+    per_year = from_file.unionByName(extra).coalesce(1).groupBy("year").agg(
         F.count(F.when(F.col("_file"), F.lit(1))).alias("_n"),
         F.count(file_pop).alias("_n_values"),
         F.min(file_pop).alias("_lo"),

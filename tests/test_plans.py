@@ -175,3 +175,18 @@ def test_csv_export_orders_and_indexes_each_cohort(spark, scratch):
     assert len(files) == 1
     text = open(files[0]).read().splitlines()
     assert text == [",date,items,ItemsPer1000", "0,2014-01-01,1,", "1,2014-02-01,2,0.2", "2,2014-03-01,3,0.3"]
+
+
+def test_rollup_keeps_each_description_and_label_as_its_own_row(spark):
+    rows = [
+        line("2022-11", items=1, description="Amoxicillin 250mg capsules"),
+        line("2022-11", items=2, description="Amoxicillin 250mg  capsules"),
+        line("2022-11", items=4, description=None),
+        line("2022-11", items=8, chapter="05: infections"),
+        line("2022-11", items=16, code="0501013b0AAABAB"),
+    ]
+    got = monthly_rollup(scan_raw_lines(landed(spark, rows))).collect()
+    assert sorted(r["items"] for r in got) == [1, 2, 4, 8, 16]
+    assert len(got) == 5
+    assert {r["bnf_code"] for r in got} == {"0501013B0AAABAB", "0501013b0AAABAB"}
+    assert all(r["bnf_chapter_code"] == "05" and r["bnf_subsection_code"] == "050101" for r in got)
