@@ -67,6 +67,32 @@ def code_prefix_candidates(code: Column | str, prefixes: Iterable[str]) -> Colum
     return out
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a quoted SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def code_starts_with_any_sql(code: str, prefixes: Iterable[str]) -> str:
+    """SQL text of :func:`code_starts_with_any` over the column named ``code``.
+
+    Building a predicate as text costs one parse instead of one gateway call
+    per operator, which matters when many cohorts are evaluated together.
+    """
+    terms = []
+    for prefix in prefixes:
+        p = prefix.upper()
+        digits = _leading_digits(p)
+        if digits == p:
+            terms.append(f"startswith(`{code}`, {sql_string(p)})")
+        elif digits:
+            terms.append(
+                f"(startswith(`{code}`, {sql_string(digits)}) AND startswith(upper(`{code}`), {sql_string(p)}))"
+            )
+        else:
+            terms.append(f"startswith(upper(`{code}`), {sql_string(p)})")
+    return "(" + " OR ".join(terms) + ")" if terms else "false"
+
+
 def code_starts_with_any(code: Column | str, prefixes: Iterable[str]) -> Column:
     """True when the upper-cased code starts with any upper-cased prefix.
 

@@ -16,7 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxtrends.functions.codes import code_prefix_candidates, code_starts_with_any
+from rxtrends.functions.codes import (
+    code_prefix_candidates,
+    code_starts_with_any,
+    code_starts_with_any_sql,
+    sql_string,
+)
 from rxtrends.functions.liquid import is_liquid
 from rxtrends.functions.literals import literal_rows
 from rxtrends.functions.rates import per_1000
@@ -59,6 +64,17 @@ class Cohort:
             cond = cond & liquid
         return cond
 
+    def predicate_sql(self, code: str, liquid: str | None = None) -> str:
+        """The same test as :meth:`predicate`, as SQL text over column names."""
+        cond = code_starts_with_any_sql(code, self.include)
+        if self.exclude:
+            cond += f" AND NOT {code_starts_with_any_sql(code, self.exclude)}"
+        if self.liquid_only:
+            if liquid is None:
+                raise ValueError(f"cohort {self.cohort_id} needs the liquid flag")
+            cond += f" AND `{liquid}`"
+        return f"({cond})"
+
     def filter_text(self) -> str:
         """The cohort's filter as SQL text over the fact table."""
         inc = " OR ".join(f"upper(bnf_code) LIKE '{p.upper()}%'" for p in self.include)
@@ -171,10 +187,12 @@ def tag_cohorts(
     candidates = rows.where(code_prefix_candidates(code_col, all_prefixes))
     if needs_liquid:
         candidates = candidates.withColumn("_liquid", is_liquid(name))
-    liquid = F.col("_liquid") if needs_liquid else None
-    tags = F.array_compact(
-        F.array(*[F.when(c.predicate(code_col, liquid), F.lit(c.cohort_id)) for c in cohorts])
+    liquid = "_liquid" if needs_liquid else None
+    cases = ", ".join(
+        f"CASE WHEN {c.predicate_sql(code, liquid)} THEN {sql_string(c.cohort_id)} END"
+        for c in cohorts
     )
+    tags = F.expr(f"array_compact(array({cases}))")
     tagged = candidates.withColumn("cohort", F.explode(tags))
     if needs_liquid:
         tagged = tagged.drop("_liquid")
