@@ -117,9 +117,10 @@ def _roll_up_months(landed: DataFrame, months: list[dt.date]) -> DataFrame:
 
 
 def _write_months(spark: SparkSession, store: RollupStore, rollup: DataFrame, months: list[dt.date]) -> None:
-    # Checkpointing materialises the (small) rollup in the shared folder: the
-    # partition listing and the write then read it instead of the raw lines,
-    # and a lost executor does not send the write back to the raw scan.
+    # The (small) rollup is computed once and checkpointed in the shared
+    # folder: finding the months with rows and the partitioned write then
+    # read it instead of the raw lines, and a lost executor does not send
+    # the write back to the raw scan.
     materialised = materialize(rollup.select(*ROLLUP_COLUMNS))
     replace_partitions(materialised, store.rollup_path, "month", months, sort_by=["bnf_code"])
 

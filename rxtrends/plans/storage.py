@@ -6,6 +6,7 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from rxtrends.functions.literals import literal_rows
@@ -38,26 +39,30 @@ def replace_partitions(
 ) -> None:
     """Replace the partitions ``column=value`` of ``path`` for every value in ``values``.
 
-    Rows of ``df`` go to their partition by dynamic overwrite, one task per
-    partition value, sorted within the file by ``sort_by`` so Parquet
-    statistics can skip row groups. A requested value with no rows in
-    ``df`` is overwritten with an empty file set, so old rows of that
-    partition disappear. Partitions not requested are left untouched;
-    ``df`` must only hold rows of requested values. Callers pass a
-    materialised ``df`` (checkpointed or freshly read) so a retry does not
-    recompute it from its sources. ``present``, when the caller already
-    knows which values ``df`` holds, saves the job that finds them.
+    Rows of ``df`` with a requested value go to their partition by dynamic
+    overwrite, one task per partition value, sorted within the file by
+    ``sort_by`` so Parquet statistics can skip row groups; rows of other
+    values are ignored. The write is one job under Spark's commit protocol:
+    a failed task is retried and nothing is replaced until every task has
+    succeeded. A requested value without rows is overwritten with an empty
+    file set, so its old rows disappear. Partitions not requested are left
+    untouched.
+
+    Which values have rows is found by a distinct query on ``df``; Catalyst
+    reduces it to the grouping columns it needs, so for an aggregate it is
+    a light scan rather than a second aggregation. ``present`` skips it when
+    the caller already knows.
     """
     wanted = {_partition_value(v) for v in values}
+    if not wanted:
+        return
+    rows = df.where(F.col(column).cast("string").isin(sorted(wanted)))
     if present is None:
-        present = {_partition_value(r[0]) for r in df.select(column).distinct().collect()}
+        present = {_partition_value(r[0]) for r in rows.select(column).distinct().collect()}
     else:
-        present = {_partition_value(v) for v in present}
-    extra = present - wanted
-    if extra:
-        raise ValueError(f"rows for partitions that were not requested: {sorted(extra)[:5]}")
+        present = {_partition_value(v) for v in present} & wanted
     if present:
-        out = df.repartition(column)
+        out = rows.repartition(column)
         if sort_by:
             out = out.sortWithinPartitions(column, *sort_by)
         (
