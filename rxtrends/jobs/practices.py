@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxtrends.functions.codes import practice_kept
 from rxtrends.functions.periods import month_from_file_name
 from rxtrends.jobs.inputs import analysis_lines, landed_lines, scanned_lines
-from rxtrends.jobs.reference_sql import with_base
+from rxtrends.jobs.expected_sql import with_base
 from rxtrends.operators import practices
 from rxtrends.sources.extracts import month_filter
 

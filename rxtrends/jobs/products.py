@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxtrends.functions.periods import month_from_file_name
 from rxtrends.jobs.inputs import analysis_lines, fact_rows, landed_lines
-from rxtrends.jobs.reference_sql import with_base
+from rxtrends.jobs.expected_sql import with_base
 from rxtrends.operators import clusters, products
 
 

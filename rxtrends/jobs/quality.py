@@ -11,7 +11,7 @@ from rxtrends.jobs.inputs import (
     rollup_rows,
     scanned_lines,
 )
-from rxtrends.jobs.reference_sql import with_base
+from rxtrends.jobs.expected_sql import with_base
 from rxtrends.operators import quality
 from rxtrends.sources.catalogue import resolve_months
 from rxtrends.sources.tables import read_table

@@ -11,7 +11,7 @@ from rxtrends.jobs import practices, products, seasonal
 from rxtrends.jobs.inputs import analysis_lines, series_rows
 from rxtrends.operators import clusters
 from rxtrends.operators.seasonal import seasonal_pivot
-from rxtrends.operators.series_checks import cohort_invariants
+from rxtrends.operators.series_relations import cohort_invariants
 from tests.oracle import duck
 
 
