@@ -14,6 +14,9 @@ def materialize(df: DataFrame) -> DataFrame:
     result reads from reliable storage, so a lost executor does not send
     later stages back to the sources.
     """
+    from rxtrends.session import shared_root
+
+    shared_root(df.sparkSession)
     df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return df.checkpoint(eager=True)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxtrends.plans.publish import FACT_VIEW, read_series_table, register_fact_view
+from rxtrends.plans.publish import read_series_table, register_fact_view
 
 SERIES_VIEW = "series"
 

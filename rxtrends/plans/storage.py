@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from rxtrends.functions.literals import literal_rows
-from rxtrends.functions.materialize import materialize
 
 
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -1,9 +1,10 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from rxtrends.session import shared_root
+
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -37,7 +38,6 @@ def odd_tables(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="rxtrends-test-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("rxtrends-tests")
@@ -46,10 +46,12 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.maxMetadataStringLength", "10000")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # The shared checkpoint folder comes from the session's settings; a
+    # local session without one gets a temporary folder from the library.
+    shared_root(session)
     yield session
     session.stop()
 

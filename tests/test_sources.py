@@ -4,8 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from rxtrends.sources import (
     population_from_release,
