@@ -137,9 +137,10 @@ def incremental_backfill(
     """Roll up every month of the range not yet recorded; return the whole stored rollup.
 
     Each pending month must resolve to exactly one catalogue entry, else the
-    job fails before writing anything. Pending months are rolled up in one
-    job and written by partition overwrite, then recorded as done. A rerun
-    finds nothing pending and writes nothing.
+    job fails before writing anything. Pending months whose extract has
+    landed are rolled up in one job and written by partition overwrite, then
+    recorded as done; a month without landed lines stays pending. A rerun
+    with nothing new writes nothing.
     """
     pending = pending_periods(spark, store, first, last)
     # One row per pending month (bounded by the range), checked here so the
@@ -149,9 +150,22 @@ def incremental_backfill(
     if bad:
         raise ValueError("months without exactly one catalogue entry: " + ", ".join(bad))
     if resolved:
-        months = [r["month"] for r in resolved]
-        _write_months(spark, store, _roll_up_months(landed, months), months)
-        store.record(spark, [(r["month"], r["url"]) for r in resolved], "backfill")
+        # Only months whose extract has landed are loaded and recorded; a
+        # listed month without lines yet stays pending for a later run. A
+        # month whose lines are all excluded is loaded, with no rows.
+        names = [r["file_name"] for r in resolved]
+        arrived = {
+            r[0]
+            for r in landed.where(F.col(SOURCE_FILE_COLUMN).isin(names))
+            .select(SOURCE_FILE_COLUMN)
+            .distinct()
+            .collect()
+        }
+        loads = [r for r in resolved if r["file_name"] in arrived]
+        if loads:
+            months = [r["month"] for r in loads]
+            _write_months(spark, store, _roll_up_months(landed, months), months)
+            store.record(spark, [(r["month"], r["url"]) for r in loads], "backfill")
     return store.rollup(spark)
 
 

@@ -190,3 +190,25 @@ def test_rollup_keeps_each_description_and_label_as_its_own_row(spark):
     assert len(got) == 5
     assert {r["bnf_code"] for r in got} == {"0501013B0AAABAB", "0501013b0AAABAB"}
     assert all(r["bnf_chapter_code"] == "05" and r["bnf_subsection_code"] == "050101" for r in got)
+
+
+def test_refresh_rerun_and_new_month_equal_a_run_from_scratch(spark, scratch, lines):
+    from rxtrends.plans.refresh import refresh
+
+    pop = _population(spark)
+    cat = catalogue(spark, month_list("2022-11", "2023-02"))
+    early = lines.where(F.col("source_file") != "EPD_202302")
+    root = f"{scratch}/scheduled"
+    first = _rows(refresh(spark, early, cat, pop, root, "2022-11", "2023-02"))
+    assert _rows(refresh(spark, early, cat, pop, root, "2022-11", "2023-02")) == first
+    # The 2023-02 lines land; only that month is rolled up anew.
+    store = backfill.RollupStore(root)
+    assert [r["month"] for r in backfill.pending_periods(spark, store, "2022-11", "2023-02").collect()] == [
+        dt.date(2023, 2, 1)
+    ]
+    rerun = _rows(refresh(spark, lines, cat, pop, root, "2022-11", "2023-02"))
+    scratch_run = _rows(refresh(spark, lines, cat, pop, f"{scratch}/fresh", "2022-11", "2023-02"))
+    assert rerun == scratch_run
+    assert any(r[1] == dt.date(2023, 2, 1) for r in rerun)
+    csv = spark.read.option("header", True).csv(f"{root}/csv")
+    assert csv.count() == len(rerun)
