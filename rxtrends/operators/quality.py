@@ -146,9 +146,9 @@ def late_lines(landed: DataFrame, grace_days: int = 7) -> DataFrame:
         F.coalesce(F.sum(F.when(late, F.col("_n"))), F.lit(0)).cast("bigint").alias("late_lines"),
         F.coalesce(F.sum(F.when(late, F.col("_items"))), F.lit(0)).cast("bigint").alias("late_items"),
     )
-    micros = F.unix_micros(F.col("last_landed").cast("timestamp")) - F.unix_micros(
-        F.col("first_landed").cast("timestamp")
-    )
+    # Whole days between first and last landing, on the timestamps as
+    # written (no time zone, so no daylight-saving hour can shift a day).
+    micros = F.timestamp_diff("MICROSECOND", F.col("first_landed"), F.col("last_landed"))
     delay = F.floor(micros / F.lit(86400 * 1000000)).cast("int")
     return agg.select(
         "source_file",
