@@ -2,6 +2,7 @@
 
 from rxtrends.sources.catalogue import listed_months, resolve_months
 from rxtrends.sources.extracts import bind_raw_columns, read_raw_csv, scan_raw_lines
+from rxtrends.sources.manifest import read_manifest
 from rxtrends.sources.population import population_from_release, read_population_csv
 from rxtrends.sources.stored import read_rollup, read_series_csv
 from rxtrends.sources.tables import read_table
@@ -10,6 +11,7 @@ __all__ = [
     "bind_raw_columns",
     "listed_months",
     "population_from_release",
+    "read_manifest",
     "read_population_csv",
     "read_raw_csv",
     "read_rollup",
