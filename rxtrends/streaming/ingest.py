@@ -229,7 +229,6 @@ def run_quarantine_ingest(
         for df, path in ((failing, quarantine_path), (ok, passed_path)):
             (
                 df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                .coalesce(1)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch_id")
