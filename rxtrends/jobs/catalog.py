@@ -32,6 +32,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rolling_12m_items": seasonal.rolling_12m_items,
     "trend_fit": seasonal.trend_fit,
     "seasonal_trend_forecast": seasonal.seasonal_trend_forecast,
+    "pandemic_rate_dip": seasonal.pandemic_rate_dip,
     "liquid_products": products.liquid_products,
     "liquid_rule_disagreements": products.liquid_rule_disagreements,
     "description_variants": products.description_variants,
