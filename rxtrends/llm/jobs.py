@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtrends.llm import line_dedup, near_duplicates, quality
+from rxtrends.llm import bpe, line_dedup, near_duplicates, quality
 from rxtrends.sources.tables import read_table
 
 
@@ -39,3 +41,15 @@ def repeated_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(bits, F.lit(0).cast("long")).alias("n_dropped"),
         F.sha2(F.encode(kept, "utf-8"), 256).alias("kept_sha256"),
     )
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Byte-level BPE tokens of each document and what they decode to, as digests."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    decoded = bpe.decode(bpe.encode(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        F.col("id").alias("doc_id"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

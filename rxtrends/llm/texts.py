@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -53,20 +54,19 @@ def as_bytes(column: pa.Array) -> list[bytes]:
 
 
 def map_rows(
-    df: DataFrame, function: Callable[[dict], Iterable[tuple]], schema: str, rows: int = 512
+    df: DataFrame, function: Callable[[dict], Iterable[tuple]], schema: str, size: int = 4_000_000
 ) -> DataFrame:
-    """Apply ``function`` to each Arrow batch of ``df``.
+    """Apply ``function`` to the rows of ``df``, some at a time, within its partitions.
 
-    ``function`` gets the batch as a dict of Arrow columns, at most ``rows``
-    rows at a time so that long texts do not add up in a Python worker, and
+    ``function`` gets a dict of Arrow columns with about ``size`` bytes of data
+    (or a single row), so that long texts do not add up in a Python worker, and
     returns tuples in the order of ``schema``.
     """
     types = arrow_schema(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, rows):
-                part = batch.slice(start, rows)
+            for part in _parts(batch, size):
                 found = list(function(dict(zip(part.schema.names, part.columns))))
                 columns = list(zip(*found)) if found else [[] for _ in types]
                 yield pa.RecordBatch.from_arrays(
@@ -76,6 +76,19 @@ def map_rows(
     return df.mapInArrow(run, schema)
 
 
+def _parts(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with about ``size`` bytes each."""
+    total = np.zeros(batch.num_rows)
+    for column in batch.columns:
+        if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+            total += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+        elif pa.types.is_list(column.type):
+            total += 8 * pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    turns = np.flatnonzero(np.diff(np.cumsum(total) // size)) + 1
+    for start, end in zip([0, *turns], [*turns, batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
     """The Arrow schema of a Spark DDL string."""
     from pyspark.sql.pandas.types import to_arrow_schema
