@@ -4,13 +4,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtrends.llm import bpe, line_dedup, near_duplicates, quality
+from rxtrends.llm import bpe, line_dedup, near_duplicates, packing, quality, secret_scan
 from rxtrends.sources.tables import read_table
 
 
+def ranks_path(tokenizer_dir: str | None = None) -> str:
+    """The byte-level vocabulary in ``tokenizer_dir`` (default: the folder named by ``TOKENIZER_DIR``)."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def joined_spans(spans: Column) -> Column:
+    """``kind:start:end`` of each span, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def count_of(kind: str) -> Column:
+    """How many of a row's ``spans`` are of one kind."""
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which group of near-copies each document belongs to, and the one kept of each (4-word shingles, 80 %)."""
     docs = read_table(spark, tables_dir, "documents")
@@ -45,7 +60,7 @@ def repeated_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Byte-level BPE tokens of each document and what they decode to, as digests."""
-    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ranks = ranks_path(tokenizer_dir)
     decoded = bpe.decode(bpe.encode(read_table(spark, tables_dir, "documents"), ranks), ranks)
     return decoded.select(
         F.col("id").alias("doc_id"),
@@ -53,3 +68,23 @@ def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), ranks_path(tokenizer_dir))
+    packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packed.withColumnRenamed("id", "doc_id")
+
+
+def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: counts of the basic kinds, a digest of their places and all places."""
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"))
+    kinds = [rule.kind for rule in secret_scan.RULES]
+    basic = F.filter("spans", lambda s: s["kind"].isin(kinds))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *(count_of(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(joined_spans(basic).cast("binary"), 256).alias("base_sha256"),
+        joined_spans(F.col("spans")).alias("spans"),
+    )
