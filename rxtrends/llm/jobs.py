@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtrends.llm import bpe, line_dedup, near_duplicates, packing, quality, secret_scan
+from rxtrends.llm import bpe, fingerprints, line_dedup, near_duplicates, packing, quality, secret_scan
 from rxtrends.sources.tables import read_table
 
 
@@ -88,3 +88,14 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(joined_spans(basic).cast("binary"), 256).alias("base_sha256"),
         joined_spans(F.col("spans")).alias("spans"),
     )
+
+
+def fingerprint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint next to those of an edited version and of the next document."""
+    found = fingerprints.compare_with_successors(read_table(spark, tables_dir, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_chars",
+        F.sha2(F.encode("edited", "utf-8"), 256).alias("edited_sha256"),
+        *found.columns[3:],
+    )
