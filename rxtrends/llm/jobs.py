@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtrends.llm import bpe, fingerprints, line_dedup, near_duplicates, packing, quality, secret_scan
+from rxtrends.llm import bpe, fingerprints, line_dedup, near_duplicates, packing, quality, secret_scan, toxicity
 from rxtrends.sources.tables import read_table
 
 
@@ -99,3 +99,11 @@ def fingerprint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.encode("edited", "utf-8"), 256).alias("edited_sha256"),
         *found.columns[3:],
     )
+
+
+def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each document is toxic, learned from labelled documents outside a held-out fifth."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("id").cast("string").cast("binary")) % 5 == 0
+    scored = toxicity.score_toxicity(docs, labels, held_out)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int")).withColumnRenamed("id", "doc_id")
