@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtrends.llm import bpe, fingerprints, line_dedup, near_duplicates, packing, quality, secret_scan, toxicity
+from rxtrends.llm import bpe, fingerprints, line_dedup, near_duplicates, packing, personal_data, quality, secret_scan, toxicity
 from rxtrends.sources.tables import read_table
 
 
@@ -107,3 +107,15 @@ def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("id").cast("string").cast("binary")) % 5 == 0
     scored = toxicity.score_toxicity(docs, labels, held_out)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int")).withColumnRenamed("id", "doc_id")
+
+
+def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts of the basic kinds, a digest of their places and all places."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+    basic = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *(count_of(kind).alias(f"n_{kind}") for kind in personal_data.PATTERNS),
+        F.sha2(joined_spans(basic).cast("binary"), 256).alias("base_sha256"),
+        joined_spans(F.col("spans")).alias("spans"),
+    )

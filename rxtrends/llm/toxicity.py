@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rxtrends.llm.texts import map_rows, texts_of
 
 #: Weight of a subsequence per place that it spans.
-DECAY = 0.6
+DECAY = 0.7
 #: Symbols: 1 to 26 for a to z, five for other letters, 0 for what matches nothing.
 SYMBOLS = 32
 #: Words longer than this are compared by overlapping windows of this length.
@@ -151,11 +151,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(labelled: DataFrame, max_rows: int = 6000, n_landmarks: int = 120) -> ToxicityModel:
+def train(labelled: DataFrame, max_rows: int = 6000, n_landmarks: int = 160) -> ToxicityModel:
     """Fit on ``id, text, toxic`` (0/1), at most about ``max_rows`` rows picked by a hash of their id.
 
     Two thirds of them weigh their words as examples of their class, the rest
-    turns margins into chances. Only word counts and margins reach the driver.
+    turns margins into chances. Toxic texts are the rarer ones, so their words
+    count twice. Only word counts and margins reach the driver.
     """
     labelled = labelled.where("toxic is not null")
     share = min(1.0, max_rows / max(1, labelled.count()))
@@ -180,7 +181,7 @@ def train(labelled: DataFrame, max_rows: int = 6000, n_landmarks: int = 120) ->
     landmarks = [names[i] for i in dict.fromkeys([*telling, *usual])]
 
     table = landmark_table(landmarks)
-    weights = fit_machine(kernel_products(names, table), kernel_products(landmarks, table), toxic, clean)
+    weights = fit_machine(kernel_products(names, table), kernel_products(landmarks, table), 2 * toxic, clean)
     model = ToxicityModel((table @ weights[:-1].astype(np.float32))[:, None], float(weights[-1]))
 
     def describe(batch: dict):
