@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtrends.llm import bpe, fingerprints, line_dedup, near_duplicates, packing, personal_data, quality, secret_scan, toxicity
+from rxtrends.llm import bpe, fingerprints, language_model, line_dedup, near_duplicates, packing, personal_data, quality, secret_scan, toxicity
 from rxtrends.sources.tables import read_table
 
 
@@ -119,3 +119,10 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(joined_spans(basic).cast("binary"), 256).alias("base_sha256"),
         joined_spans(F.col("spans")).alias("spans"),
     )
+
+
+def language_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is by word frequencies and by a language model, learned without a held-out seventh."""
+    held_out = F.crc32(F.col("id").cast("string").cast("binary")) % 7 == 2
+    scored = language_model.score_texts(read_table(spark, tables_dir, "documents"), held_out)
+    return scored.withColumnRenamed("id", "doc_id")
