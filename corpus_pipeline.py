@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtrends.llm import line_dedup, near_duplicates, quality
+from rxtrends.llm import line_dedup, near_duplicates, packing, personal_data, quality
+from rxtrends.llm.jobs import ranks_path
 from rxtrends.llm.texts import stored
 from rxtrends.sources.tables import read_table
 
@@ -27,10 +28,22 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.join(first, docs["doc_id"] == F.col("id"), "left_semi")
 
 
+def private_terms(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with personal data and the terms that reveal it replaced."""
+    return personal_data.redact(docs)
+
+
+def packed_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents' tokens, each piece with its place in a sequence of 2,048 tokens."""
+    return packing.pack(packing.token_pieces(docs, ranks_path())).withColumnRenamed("id", "doc_id")
+
+
 STAGES = [
     ("quality rules", quality_rules),
     ("repeated lines", repeated_lines),
     ("near copies", near_copies),
+    ("personal data", private_terms),
+    ("packing", packed_tokens),
 ]
 
 
