@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtrends.llm.texts import arrow_schema, as_bytes, stored, texts_of, word_hashes
+from rxtrends.llm.texts import arrow_schema, as_bytes, hashed, stored, texts_of
 
 #: Rows of the weight table, which all features share, and its columns.
 BUCKETS, CLASSES = 1 << 12, 64
@@ -45,7 +45,7 @@ def tokenize(texts: list[bytes]) -> Tokens:
     hashes, endings = [], []
     for text in texts:
         words = text.lower().split()
-        hashes += [word_hashes(b" ".join(words)), [END]]
+        hashes += [hashed(words), [END]]
         joined = np.frombuffer(b"\0" + b" ".join([*words, b""]), np.uint8).astype(np.int64)
         last = np.flatnonzero(joined == 32) - 1
         endings += [(joined[last] * 7 + joined[last - 1]) % OWN_CLASSES, [0]]
@@ -79,31 +79,31 @@ class MaxEntropy:
         mixed = one * _KEYS[0], one * _KEYS[1] ^ two * _KEYS[2], two * _KEYS[3], three * _KEYS[4]
         return [((m ^ m >> np.uint64(29)) * _KEYS[0] >> np.uint64(52)).astype(np.int64) for m in mixed]
 
-    def chances(self, features: list[np.ndarray]) -> np.ndarray:
-        """The classes' chances at each token."""
+    def sums(self, features: list[np.ndarray]) -> np.ndarray:
+        """Logarithms of the classes' weights at each token, small enough for ``exp``."""
         sums = self.bias + self.weights[features[0]]
         for feature in features[1:]:
             sums += self.weights[feature]
-        sums -= sums.max(1, keepdims=True)
-        np.exp(sums, out=sums)
-        sums /= sums.sum(1, keepdims=True)
         return sums
 
     def gradient(self, tokens: Tokens) -> np.ndarray:
         """Ascent direction of the log-likelihood, with how often each feature occurs in the last column."""
         total = np.zeros((BUCKETS, CLASSES + 1), np.float32)
         classes, every = self.classes(tokens), self.features(tokens)
+        for feature in every:
+            total[:, :CLASSES] += np.bincount(feature * CLASSES + classes, minlength=BUCKETS * CLASSES).reshape(BUCKETS, -1)
+            total[:, CLASSES] += np.bincount(feature, minlength=BUCKETS)
         for some in _slices(len(classes)):
             features = [f[some] for f in every]
-            miss = np.empty((len(features[0]), CLASSES + 1), np.float32)
-            miss[:, :CLASSES] = -self.chances(features)
-            miss[np.arange(len(miss)), classes[some]] += 1
-            miss[:, CLASSES] = 1
+            chances = np.exp(self.sums(features))
+            chances /= chances.sum(1, keepdims=True)
             for feature in features:
                 order = np.argsort(feature, kind="stable")
                 ranked = feature[order]
-                first = np.flatnonzero(np.diff(ranked, prepend=-1))
-                total[ranked[first]] += np.add.reduceat(miss[order], first)
+                last = np.flatnonzero(np.diff(ranked, append=-1))
+                sums = np.cumsum(chances[order], 0)[last]
+                sums[1:] -= sums[:-1].copy()
+                total[ranked[last], :CLASSES] -= sums
         return total
 
     def class_logs(self, tokens: Tokens) -> np.ndarray:
@@ -111,12 +111,13 @@ class MaxEntropy:
         classes, every = self.classes(tokens), self.features(tokens)
         out = np.empty(len(classes))
         for some in _slices(len(classes)):
-            chances = self.chances([f[some] for f in every])
-            out[some] = np.log(np.maximum(chances[np.arange(len(chances)), classes[some]], 1e-30))
+            sums = self.sums([f[some] for f in every])
+            own = sums[np.arange(len(sums)), classes[some]]
+            out[some] = own - np.log(np.exp(sums, out=sums).sum(1))
         return out
 
 
-def _slices(count: int, size: int = 8192) -> list[slice]:
+def _slices(count: int, size: int = 4096) -> list[slice]:
     return [slice(i, min(i + size, count)) for i in range(0, count, size)]
 
 
@@ -129,8 +130,8 @@ def _train(texts: DataFrame, model: MaxEntropy) -> MaxEntropy:
         total = np.zeros((BUCKETS, CLASSES + 1), np.float32)
         for batch in batches:
             found = as_bytes(batch["text"])
-            for i in range(0, len(found), 64):
-                total += model.gradient(tokenize(found[i : i + 64]))
+            for i in range(0, len(found), 256):
+                total += model.gradient(tokenize(found[i : i + 256]))
         if total.any():
             rows = [part.tobytes() for part in np.split(total, parts)]
             yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(rows)], schema=types)
@@ -145,7 +146,8 @@ def _train(texts: DataFrame, model: MaxEntropy) -> MaxEntropy:
         found = sorted(rows.applyInArrow(add, "part int, sums binary").collect())
         if found:
             total = np.concatenate([np.frombuffer(r["sums"], np.float32) for r in found]).reshape(BUCKETS, -1)
-            model.weights = model.weights + total[:, :CLASSES] / (total[:, CLASSES:] + 20) * np.float32(2)
+            step_up = total[:, :CLASSES] / (total[:, CLASSES:] + 20) * np.float32(2)
+            model.weights = np.clip(model.weights + step_up, -10, 10)
     return model
 
 
