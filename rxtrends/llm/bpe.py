@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import duckdb
@@ -12,7 +12,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from rxtrends.llm.texts import map_rows, texts_of
+from rxtrends.llm.texts import map_columns, texts_of
 
 #: How a text falls into words; merges never cross them.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -98,24 +98,39 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class BytePairs:
     """Encodes and decodes with the ranks of one vocabulary, in an in-process database."""
 
+    split = regex.compile(SPLIT)
+
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.single = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
-        self.split = regex.compile(SPLIT)
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self._forget()
+
+    def _forget(self) -> None:
+        """Words seen so far: their number, and where each one's ids begin in ``ids`` and how many they are."""
+        self.known: dict[str, int] = {}
+        self.ids, self.begins, self.counts = (np.empty(0, np.int64) for _ in range(3))
+
+    @cached_property
+    def single(self) -> np.ndarray:
+        """Ids of the 256 bytes. The tables that encoding needs are made along with them."""
         merges, alone = [], set()
-        for token, rank in ranks.items():
+        for token, rank in self.ranks.items():
             for i in range(1, len(token)):
-                first, second = ranks.get(token[:i]), ranks.get(token[i:])
+                first, second = self.ranks.get(token[:i]), self.ranks.get(token[i:])
                 if first is not None and second is not None:
                     merges.append((first, second, rank))
                 alone.update(part for part in (first, second) if part is not None and part > rank)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
         columns = (pa.array(c, pa.int32()) for c in zip(*merges))
         self._create("merges", pa.table(dict(zip(("first", "second", "merged"), columns))))
         self._create("alone", pa.table({"token": pa.array(sorted(alone), pa.int32())}))
-        pieces = {"token": pa.array(ranks.values(), pa.int32()), "piece": [t.decode("latin-1") for t in ranks]}
-        self._create("vocabulary", pa.table(pieces))
+        return np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
+
+    @cached_property
+    def vocabulary(self) -> str:
+        """Name of the table of tokens, made when decoding first needs it."""
+        pieces = [token.decode("latin-1") for token in self.ranks]
+        self._create("vocabulary", pa.table({"token": pa.array(self.ranks.values(), pa.int32()), "piece": pieces}))
+        return "vocabulary"
 
     def _create(self, name: str, rows: pa.Table) -> None:
         self.db.register("rows_in", rows)
@@ -137,30 +152,39 @@ class BytePairs:
             }
             self.db.register("start", pa.table(rows))
             found = self.db.sql(query).to_arrow_table()
-            for word, ids in zip(found["word"].to_pylist(), found["ids"].to_pylist()):
-                self.known[words[word]] = tuple(ids)
+            ids = found["ids"].combine_chunks()
+            self._remember([words[i] for i in found["word"].to_pylist()], ids.flatten(), ids.value_lengths())
+
+    def _remember(self, words: list[str], ids: pa.Array, counts: pa.Array) -> None:
+        counts = counts.to_numpy(zero_copy_only=False).astype(np.int64)
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(counts) - counts])
+        self.counts = np.concatenate([self.counts, counts])
+        self.ids = np.concatenate([self.ids, ids.to_numpy(zero_copy_only=False)])
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[str]) -> pa.Array:
         """Token ids of each text."""
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            self._forget()
         split = [self.split.findall(text) for text in texts]
-        new = [word for word in set(chain.from_iterable(split)) if word not in self.known]
-        short, long = [], []
-        for word in new:
+        whole, short, long = [], [], []
+        for word in set(chain.from_iterable(split)) - self.known.keys():
             raw = word.encode()
-            if raw in self.ranks:
-                self.known[word] = (self.ranks[raw],)
-            else:
-                (short if len(raw) <= LONG_WORD else long).append(word)
+            (whole if raw in self.ranks else short if len(raw) <= LONG_WORD else long).append(word)
+        self._remember(whole, pa.array([self.ranks[w.encode()] for w in whole], pa.int64()), pa.array([1] * len(whole)))
         for words, query in ((short, ENCODE), (long, ENCODE_LONG)):
             if words:
                 self._learn(words, query)
-        ids = self.known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(ids, words)), np.int32) for words in split]
+        number = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
+        counts = self.counts[number]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.begins[number] - ends[:-1], counts)]
+        offsets = ends[np.cumsum([0] + [len(words) for words in split])]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
     def decode(self, encoded: pa.Array) -> list[bytes]:
         """The bytes that each list of token ids stands for; an unknown id stands for none."""
+        assert self.vocabulary
         self.db.register("encoded", pa.table({"id": np.arange(len(encoded)), "ids": encoded}))
         texts = [b""] * len(encoded)
         for number, text in self.db.sql(DECODE).fetchall():
@@ -183,9 +207,9 @@ def encode(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_col
     """
 
     def run(batch: dict):
-        yield from zip(batch["id"].to_pylist(), byte_pairs(ranks_path).encode(batch["text"].to_pylist()))
+        return batch["id"], byte_pairs(ranks_path).encode(batch["text"].to_pylist())
 
-    return map_rows(texts_of(docs, id_column, text_column), run, "id long, ids array<int>", size=8_000_000)
+    return map_columns(texts_of(docs, id_column, text_column), run, "id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -194,7 +218,6 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     columns = [c for c in encoded.columns if c != "text"]
 
     def run(batch: dict):
-        texts = byte_pairs(ranks_path).decode(batch["ids"])
-        yield from zip(*(batch[c].to_pylist() for c in columns), texts)
+        return *(batch[c] for c in columns), pa.array(byte_pairs(ranks_path).decode(batch["ids"]), pa.binary())
 
-    return map_rows(encoded.select(*columns), run, fields + ", text binary")
+    return map_columns(encoded.select(*columns), run, fields + ", text binary")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +17,14 @@ from rxtrends.session import fresh_folder
 SPACE = r"\x20\x09-\x0D"
 
 
+def hashed(words: list[bytes]) -> np.ndarray:
+    """64-bit hashes of words."""
+    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """64-bit hashes of the words of a UTF-8 text, in order."""
-    words = text.split()
-    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    return hashed(text.split())
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -53,29 +57,39 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
-def map_rows(
-    df: DataFrame, function: Callable[[dict], Iterable[tuple]], schema: str, size: int = 4_000_000
+def map_columns(
+    df: DataFrame, function: Callable[[dict], Sequence[pa.Array]], schema: str, size: int = 4_000_000
 ) -> DataFrame:
     """Apply ``function`` to the rows of ``df``, some at a time, within its partitions.
 
     ``function`` gets a dict of Arrow columns with about ``size`` bytes of data
     (or a single row), so that long texts do not add up in a Python worker, and
-    returns tuples in the order of ``schema``.
+    returns the columns of ``schema``.
     """
     types = arrow_schema(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _parts(batch, size):
-                found = list(function(dict(zip(part.schema.names, part.columns))))
-                columns = list(zip(*found)) if found else [[] for _ in types]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, f.type) for c, f in zip(columns, types)], schema=types
-                )
+                columns = function(dict(zip(part.schema.names, part.columns)))
+                yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, types)], schema=types)
 
     return df.mapInArrow(run, schema)
 
 
+def map_rows(
+    df: DataFrame, function: Callable[[dict], Iterable[tuple]], schema: str, size: int = 4_000_000
+) -> DataFrame:
+    """Like :func:`map_columns`, for a ``function`` that returns rows as tuples."""
+    types = arrow_schema(df.sparkSession, schema)
+
+    def columns(batch: dict) -> list[pa.Array]:
+        found = list(function(batch))
+        return [pa.array(c, f.type) for c, f in zip(zip(*found) if found else [[]] * len(types), types)]
+
+    return map_columns(df, columns, schema, size)
+
+
 def _parts(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` with about ``size`` bytes each."""
     total = np.zeros(batch.num_rows)
