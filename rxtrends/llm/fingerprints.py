@@ -115,11 +115,14 @@ def with_successors(texts: DataFrame, parts: int) -> DataFrame:
     """
     cuts = texts.agg(F.percentile_approx("id", [i / parts for i in range(1, parts)], 100 * parts)).first()[0] or []
     cuts = sorted(set(cuts))
-    part = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < F.coalesce("id", F.lit(cuts[0]))))
-    placed = texts.withColumn("part", part if cuts else F.lit(0))
+    part = F.lit(0)
+    if cuts:
+        known = F.coalesce("id", F.lit(cuts[0]))
+        part = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < known))
+    placed = texts.withColumn("part", part)
     first = sorted(placed.groupBy("part").agg(F.max("id")).collect())
     heads = [(row[1], above[0]) for row, above in zip(first, first[1:] + first[:1]) if row[1] is not None]
-    seams = F.create_map(*(F.lit(x) for pair in heads for x in pair)) if heads else F.lit(None).cast("map<bigint,int>")
+    seams = F.create_map(*(F.lit(x) for pair in heads for x in pair)) if heads else F.expr("cast(map() as map<bigint,int>)")
     twice = placed.withColumn("also", seams[F.col("id")]).withColumn(
         "at",
         F.explode(
