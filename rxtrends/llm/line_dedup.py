@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxtrends.llm.texts import stored
+from rxtrends.llm.texts import possibly_among, stored
 
 #: A line with more than this share of all lines is decided before the shuffle, so at most 1,000 are.
 COMMON_SHARE = 0.001
@@ -92,8 +92,9 @@ def without_lines(text: Column, dropped: Column) -> Column:
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **rules) -> DataFrame:
     """``docs`` with repeated lines taken out of their texts; all rows and columns stay."""
-    marks = repeated_lines(docs, id_column, text_column, **rules).withColumnsRenamed(
-        {"id": "_marked_id", "dropped": "_dropped"}
-    )
-    joined = docs.join(marks, docs[id_column] == F.col("_marked_id"), "left")
-    return joined.withColumn(text_column, without_lines(F.col(text_column), F.col("_dropped"))).select(*docs.columns)
+    marks = stored(repeated_lines(docs, id_column, text_column, **rules), "line-marks")
+    marked = possibly_among(docs, marks, id_column)
+    marks = marks.select(F.col("id").alias("_marked_id"), F.col("dropped").alias("_dropped"))
+    some = marked.where("_maybe").join(marks, F.col(id_column) == F.col("_marked_id"), "left")
+    some = some.withColumn(text_column, without_lines(F.col(text_column), F.col("_dropped")))
+    return some.select(*docs.columns).unionByName(marked.where("not _maybe").select(*docs.columns))

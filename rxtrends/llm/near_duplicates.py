@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from rxtrends.llm.components import connected_components
-from rxtrends.llm.texts import arrow_schema, as_bytes, map_rows, shingle_set, stored, texts_of
+from rxtrends.llm.texts import arrow_schema, as_bytes, map_rows, possibly_among, shingle_set, stored, texts_of
 
 #: Shingle positions are permuted over this many places.
 UNIVERSE = 1 << 20
@@ -22,8 +22,6 @@ BANDS, ROWS = 32, 5
 BLOCK_SHINGLES = 1_000_000
 #: Members of each local group that are held against the other blocks first.
 PROBES = 16
-#: Size of the broadcast set of hashed ids: at most 131,072 rows of 64 bits.
-HASH_BITS = 1 << 23
 
 
 class CirculantMinHash:
@@ -176,20 +174,6 @@ def _joined_blocks(texts: DataFrame, split: DataFrame, sets: Callable, percent:
     return connected_components(first.unionByName(second)).withColumnRenamed("node", "root")
 
 
-def _possibly_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """``texts`` without most rows whose id is not in ``ids``, so that few others are shuffled in a join.
-
-    One bit per hash of an id is broadcast: :data:`HASH_BITS` in all, however
-    many ids there are. With very many ids all rows pass, which costs only time.
-    """
-    bit = F.pmod(F.xxhash64("id"), F.lit(HASH_BITS))
-    marks = ids.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("_word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("_bits")
-    )
-    found = texts.withColumn("_word", F.floor(bit / 64)).join(F.broadcast(marks), "_word")
-    return found.where(F.getbit("_bits", bit % 64) == 1).drop("_word", "_bits")
-
-
 def near_duplicate_groups(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -244,7 +228,7 @@ def near_duplicate_groups(
         for row, first in zip(rows, Block(sets(rows), percent).groups()):
             yield row["id"], rows[first]["id"], row["part"], row["block"]
 
-    texts = _possibly_among(texts, candidates)
+    texts = possibly_among(texts, candidates).where("_maybe").drop("_maybe")
     held = texts.join(placed, "id").withColumns({"probe": F.lit(False), "root": F.col("id")})
     local = _by_block(held, local_groups, "id long, root long, part long, block long")
     local = stored(local.groupBy("id").agg(*(F.min(c).alias(c) for c in ("root", "part", "block"))), "groups")

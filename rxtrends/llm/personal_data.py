@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtrends.llm.texts import stored
+from rxtrends.llm.texts import possibly_among, stored
 
 _EMAIL = "A-Za-z0-9._%+-"
 #: Patterns of the basic kinds. Matches begin where a run of fitting characters does, and
@@ -136,7 +136,9 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     held = texts.select("id", F.explode(F.array_distinct(_words(F.col("text")))).alias("term")).join(terms, "term")
     held = held.groupBy("id").agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("any"))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), "any", F.lit(r")(?![\p{L}\p{N}])"))
-    places = texts.join(held, "id").select("id", _spans(_matches(F.col("text"), pattern), "term").alias("more"))
+    held = stored(held, "held-terms")
+    some = possibly_among(texts, held).where("_maybe")
+    places = some.join(held, "id").select("id", _spans(_matches(F.col("text"), pattern), "term").alias("more"))
     return found.join(places, "id", "left").select(
         "id", F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.concat("spans", "more")).alias("spans")
     )
@@ -168,8 +170,11 @@ def redacted(text: Column, spans: Column) -> Column:
 
 def redact(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **limits) -> DataFrame:
     """``docs`` with personal data and revealing terms replaced in their texts; all rows and columns stay."""
-    found = find_personal_data(docs, id_column, text_column, **limits).where(F.size("spans") > 0)
+    found = stored(find_personal_data(docs, id_column, text_column, **limits).where(F.size("spans") > 0), "spans")
+    marked = possibly_among(docs, found, id_column)
     found = found.select(F.col("id").alias("_found_id"), F.col("spans").alias("_spans"))
-    joined = docs.join(found, docs[id_column] == F.col("_found_id"), "left")
+    some = marked.where("_maybe").join(found, F.col(id_column) == F.col("_found_id"), "left")
     text = F.when(F.col("_spans").isNull(), F.col(text_column)).otherwise(redacted(F.col(text_column), F.col("_spans")))
-    return joined.withColumn(text_column, text).select(*docs.columns)
+    return some.withColumn(text_column, text).select(*docs.columns).unionByName(
+        marked.where("not _maybe").select(*docs.columns)
+    )

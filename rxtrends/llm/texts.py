@@ -7,14 +7,14 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rxtrends.session import fresh_folder
 
-#: ASCII white space; words are the runs between it.
-SPACE = r"\x20\x09-\x0D"
+#: Size of a broadcast set of hashed ids: at most 131,072 rows of 64 bits.
+HASH_BITS = 1 << 23
 
 
 def hashed(words: list[bytes]) -> np.ndarray:
@@ -122,6 +122,25 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def possibly_among(df: DataFrame, ids: DataFrame, id_column: str = "id") -> DataFrame:
+    """``df`` with a column ``_maybe``: false only if a row's id is surely not in the column ``id`` of ``ids``.
+
+    Rows that a join could not match need no shuffle. One bit per hash of an
+    id is broadcast, :data:`HASH_BITS` in all, however many ids there are. With
+    very many ids all rows may match, which costs only time.
+    """
+
+    def bit(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(HASH_BITS))
+
+    marks = ids.select(bit("id").alias("bit")).groupBy(F.expr("bit div 64").alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("_bits")
+    )
+    found = df.withColumn("_word", F.floor(bit(id_column) / 64)).join(F.broadcast(marks), "_word", "left")
+    maybe = F.getbit(F.coalesce("_bits", F.lit(0).cast("long")), bit(id_column) % 64) == 1
+    return found.withColumn("_maybe", maybe).select(*df.columns, "_maybe")
+
+
 def texts_of(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Only the identifier and text of ``docs``, as ``id`` and ``text``; null text becomes empty."""
     return docs.select(
