@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Name of a monthly extract file: the prefix, then year and month.
 FILE_PREFIX = "EPD_"
-FILE_NAME_PATTERN = r"^EPD_([0-9]{4})([0-9]{2})$"
+FILE_NAME_PATTERN = r"^EPD_([0-9]{4})([0-9]{2})\z"
 
 # Default analysis range of the prescribing series.
 DEFAULT_FIRST_MONTH = "2014-01"

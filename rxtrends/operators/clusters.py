@@ -56,7 +56,7 @@ def _nearest(centres: list[list[float]]) -> Column:
     )
 
 
-def cluster_profiles(profiles: DataFrame, k: int = 3, max_iterations: int = 100) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, k: int = 3) -> DataFrame:
     """Assign chemicals to ``k`` seasonal clusters.
 
     Initial centres are the profiles of the ``k`` chemicals with most items
@@ -82,7 +82,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 3, max_iterations: int = 100)
         )
     centres = [[float(v) for v in row["profile"]] for row in seeds]
     previous: list[list[float]] | None = None
-    for _ in range(max_iterations):
+    while True:
         cluster = _nearest(centres)["i"]
         changed = F.lit(True) if previous is None else (cluster != _nearest(previous)["i"])
         stats = (

@@ -9,7 +9,7 @@ single scan and a single aggregation serve any number of cohorts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -239,3 +239,27 @@ def custom_cohort(
         raise ValueError("a cohort needs at least one included prefix")
     ident = cohort_id or ("custom-" + "-".join(include))
     return Cohort(ident, ident, tuple(include), tuple(exclude), liquid, base_id=ident)
+
+
+def condition_cohort_series(fact: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
+    """Series of cohorts given as ``id -> SQL condition`` over the columns of the fact rows.
+
+    A row counts in every cohort whose condition is true for it, not where it
+    is false or null. An invalid condition or unknown column fails at once.
+    """
+    if not conditions:
+        raise ValueError("no cohorts given")
+    tags = F.array_compact(F.array(*(F.when(F.expr(text), F.lit(name)) for name, text in conditions.items())))
+    return series_from_tagged(fact.withColumn("cohort", F.explode(tags)))
+
+
+def code_list_series(fact: DataFrame, lists: DataFrame, id_column: str, codes_column: str) -> DataFrame:
+    """Series of cohorts given as lists of full product codes, one row of ``lists`` per cohort.
+
+    Codes are compared whole, ignoring letter case. A code listed twice counts
+    once; null codes and null or empty lists match nothing.
+    """
+    listed = lists.select(
+        F.col(id_column).alias("cohort"), F.explode(codes_column).alias("_listed")
+    ).select("cohort", F.upper("_listed").alias("_listed")).where("_listed is not null").distinct()
+    return series_from_tagged(fact.join(listed, F.upper("bnf_code") == F.col("_listed")))

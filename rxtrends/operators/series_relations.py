@@ -23,7 +23,7 @@ def liquid_share(series: DataFrame, cohorts: Sequence[Cohort] = STANDARD_COHORTS
     bases = [c.cohort_id for c in cohorts if not c.liquid_only]
     base = series.where(F.col("cohort").isin(bases)).select("cohort", "date", "items")
     twin = series.where(F.col("cohort").startswith(LIQUID_ID_PREFIX)).select(
-        F.substring("cohort", len(LIQUID_ID_PREFIX) + 1, 1000).alias("cohort"),
+        F.substr("cohort", F.lit(len(LIQUID_ID_PREFIX) + 1)).alias("cohort"),
         "date",
         F.col("items").alias("liquid_items"),
     )

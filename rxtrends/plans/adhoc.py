@@ -37,3 +37,13 @@ FROM prescriptions
 WHERE year BETWEEN :first_year AND :last_year
 GROUP BY year, bnf_chapter_code
 """
+
+# Each cohort's share of everything prescribed in a month, over both views.
+SERIES_SHARE_TEXT = """
+SELECT s.cohort, s.date, s.items, p.all_items,
+       try_divide(CAST(s.items AS DOUBLE), p.all_items) AS share
+FROM series s
+LEFT JOIN (SELECT month, CAST(sum(items) AS BIGINT) AS all_items FROM prescriptions GROUP BY month) p
+  ON p.month = s.date
+WHERE year(s.date) BETWEEN :first_year AND :last_year
+"""

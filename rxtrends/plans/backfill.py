@@ -27,7 +27,7 @@ from rxtrends.functions.periods import (
 from rxtrends.functions.literals import literal_rows
 from rxtrends.operators.rollup import monthly_rollup
 from rxtrends.functions.materialize import materialize
-from rxtrends.plans.storage import read_if_exists, replace_partitions
+from rxtrends.plans.storage import finish_replacements, read_if_exists, replace_partitions
 from rxtrends.schemas import ROLLUP_COLUMNS, ROLLUP_SCHEMA
 from rxtrends.sources.catalogue import resolve_months
 from rxtrends.sources.extracts import SOURCE_FILE_COLUMN, scan_raw_lines
@@ -69,6 +69,7 @@ class RollupStore:
 
     def rollup(self, spark: SparkSession) -> DataFrame:
         """Every stored rollup row; empty before the first load."""
+        finish_replacements(spark, self.rollup_path)
         try:
             return read_rollup(spark, self.rollup_path)
         except Exception as exc:

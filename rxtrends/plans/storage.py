@@ -1,8 +1,17 @@
-"""Partition-wise replacement of stored Parquet tables."""
+"""Partition-wise replacement of stored Parquet tables.
+
+Spark's overwrite of a partition deletes the old files before it moves the new
+ones into place, so a job that is stopped between the two loses the partition.
+Each replacement is therefore written to a journal next to the table first.
+Whoever reads or replaces partitions next completes what a stopped job left, by
+the same steps. One job at a time may write to a table.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +23,7 @@ from rxtrends.functions.literals import literal_rows
 
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a Parquet folder, or an empty DataFrame of ``schema`` when it does not exist yet."""
+    finish_replacements(spark, path)
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
@@ -41,9 +51,8 @@ def replace_partitions(
     Rows of ``df`` with a requested value go to their partition by dynamic
     overwrite, one task per partition value, sorted within the file by
     ``sort_by`` so Parquet statistics can skip row groups; rows of other
-    values are ignored. The write is one job under Spark's commit protocol:
-    a failed task is retried and nothing is replaced until every task has
-    succeeded. A requested value without rows is overwritten with an empty
+    values are ignored. The rows go to the journal before anything is
+    replaced, so a stop at any point leaves the old or the new partitions. A requested value without rows is overwritten with an empty
     file set, so its old rows disappear. Partitions not requested are left
     untouched.
 
@@ -60,16 +69,51 @@ def replace_partitions(
         present = {_partition_value(r[0]) for r in rows.select(column).distinct().collect()}
     else:
         present = {_partition_value(v) for v in present} & wanted
+    spark = df.sparkSession
+    finish_replacements(spark, path)
+    entry = f"{path.rstrip('/')}.journal/{uuid.uuid4().hex}"
     if present:
+        rows.write.parquet(f"{entry}/rows")
+    plan = {"column": column, "present": sorted(present), "empty": sorted(wanted - present), "sort_by": sort_by or []}
+    # The entry counts from here on: its plan is written last.
+    spark.range(1).select(F.lit(json.dumps(plan)).alias("value")).coalesce(1).write.text(f"{entry}/plan")
+    _replace(spark, path, entry, plan, df.schema)
+    _files(spark, entry).delete(_hadoop_path(spark, entry), True)
+
+
+def finish_replacements(spark: SparkSession, path: str) -> None:
+    """Complete replacements of partitions of ``path`` that were stopped after their journal entry was written."""
+    journal = f"{path.rstrip('/')}.journal"
+    files = _files(spark, journal)
+    plans = files.globStatus(_hadoop_path(spark, f"{journal}/*/plan/_SUCCESS")) or []
+    for entry in sorted(str(status.getPath().getParent().getParent().toString()) for status in plans):
+        if not files.exists(_hadoop_path(spark, f"{entry}/done")):
+            plan = json.loads(spark.read.text(f"{entry}/plan").first()[0])
+            _replace(spark, path, entry, plan)
+            files.mkdirs(_hadoop_path(spark, f"{entry}/done"))
+
+
+def _replace(spark: SparkSession, path: str, entry: str, plan: dict, schema=None) -> None:
+    column = plan["column"]
+    if plan["present"]:
+        rows = spark.read.schema(schema).parquet(f"{entry}/rows") if schema else spark.read.parquet(f"{entry}/rows")
         out = rows.repartition(column)
-        if sort_by:
-            out = out.sortWithinPartitions(column, *sort_by)
+        if plan["sort_by"]:
+            out = out.sortWithinPartitions(column, *plan["sort_by"])
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(column)
             .parquet(path)
         )
-    empty = df.drop(column).limit(0)
-    for value in sorted(wanted - present):
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+    for value in plan["empty"]:
+        spark.createDataFrame([], "nothing int").write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _files(spark: SparkSession, path: str):
+    """The file system that holds ``path``."""
+    return _hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

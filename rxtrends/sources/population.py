@@ -49,7 +49,9 @@ def population_from_release(
         raise ValueError(f"population release has no column {geography}")
     value = F.col(f"`{geography}`")
     if isinstance(release.schema[geography].dataType, T.StringType):
-        value = F.nullif(F.trim(value), F.lit("")).try_cast("bigint")
+        text = F.nullif(F.trim(value), F.lit(""))
+        unreadable = F.raise_error(F.concat(F.lit("population not a whole number: "), text)).cast("bigint")
+        value = F.when(text.isNotNull(), F.coalesce(text.try_cast("bigint"), unreadable))
     else:
         value = value.cast("bigint")
     from_file = release.where(F.col(year_column).rlike(YEAR_PATTERN)).select(

@@ -77,10 +77,13 @@ def read_series_csv(spark: SparkSession, root: str) -> DataFrame:
             F.raise_error(F.concat(F.lit("series items not a whole number: "), F.col("_items"))),
         ).otherwise(items_num.cast("bigint")),
     )
+    rate_text = F.nullif(F.col("_rate"), F.lit(""))
+    bad_rate = F.raise_error(F.concat(F.lit("series rate not a number: "), rate_text)).cast("double")
+    rate = F.when(rate_text.isNotNull(), F.coalesce(rate_text.try_cast("double"), bad_rate))
     bad_date = F.raise_error(F.concat(F.lit("series date not yyyy-MM-dd: "), F.col("_date_text")))
     return data.select(
         "cohort",
         F.when(F.col("date").isNull(), bad_date).otherwise(F.col("date")).cast("date").alias("date"),
         items.cast("bigint").alias("items"),
-        F.nullif(F.col("_rate"), F.lit("")).try_cast("double").alias("ItemsPer1000"),
+        rate.alias("ItemsPer1000"),
     )
