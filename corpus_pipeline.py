@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxtrends.llm import line_dedup, near_duplicates, packing, personal_data, quality
 from rxtrends.llm.jobs import ranks_path
-from rxtrends.llm.texts import stored
+from rxtrends.llm.texts import stored, without_ids
 from rxtrends.sources.tables import read_table
 
 
@@ -17,8 +17,8 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    verdicts = quality.judge(docs, read_table(spark, sf_dir, "labels")).where("kept").select("id")
-    return docs.join(verdicts, docs["doc_id"] == F.col("id"), "left_semi")
+    rejected = quality.judge(docs, read_table(spark, sf_dir, "labels")).where("not kept")
+    return without_ids(docs, rejected, "doc_id")
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +28,8 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-copies."""
-    first = near_duplicates.near_duplicate_groups(docs).where("id = component").select("id")
-    return docs.join(first, docs["doc_id"] == F.col("id"), "left_semi")
+    copies = near_duplicates.near_duplicate_groups(docs).where("id != component")
+    return without_ids(docs, copies, "doc_id")
 
 
 def private_terms(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -47,10 +47,9 @@ def text_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many lines each document has and loses because others hold them too, with a digest of what stays."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marks = line_dedup.repeated_lines(docs).withColumnRenamed("id", "doc_id")
-    bits = F.aggregate(F.map_values("dropped"), F.lit(0).cast("long"), lambda n, x: n + F.bit_count(x))
-    kept = line_dedup.without_lines(F.col("text"), F.col("dropped"))
-    return docs.join(marks, "doc_id", "left").select(
+    bits = F.aggregate(F.map_values("_dropped"), F.lit(0).cast("long"), lambda n, x: n + F.bit_count(x))
+    kept = line_dedup.without_lines(F.col("text"), F.col("_dropped"))
+    return line_dedup.with_marks(docs).select(
         "doc_id",
         F.size(F.split("text", "\n", -1)).cast("long").alias("n_lines"),
         F.coalesce(bits, F.lit(0).cast("long")).alias("n_dropped"),

@@ -90,11 +90,18 @@ def without_lines(text: Column, dropped: Column) -> Column:
     return F.when(dropped.isNull(), text).otherwise(F.array_join(stays, "\n"))
 
 
-def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **rules) -> DataFrame:
-    """``docs`` with repeated lines taken out of their texts; all rows and columns stay."""
+def with_marks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **rules) -> DataFrame:
+    """``docs`` with the bitmap ``_dropped`` of :func:`repeated_lines`, null where nothing goes."""
     marks = stored(repeated_lines(docs, id_column, text_column, **rules), "line-marks")
     marked = possibly_among(docs, marks, id_column)
     marks = marks.select(F.col("id").alias("_marked_id"), F.col("dropped").alias("_dropped"))
     some = marked.where("_maybe").join(marks, F.col(id_column) == F.col("_marked_id"), "left")
-    some = some.withColumn(text_column, without_lines(F.col(text_column), F.col("_dropped")))
-    return some.select(*docs.columns).unionByName(marked.where("not _maybe").select(*docs.columns))
+    return some.select(*docs.columns, "_dropped").unionByName(
+        marked.where("not _maybe").select(*docs.columns), allowMissingColumns=True
+    )
+
+
+def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **rules) -> DataFrame:
+    """``docs`` with repeated lines taken out of their texts; all rows and columns stay."""
+    marked = with_marks(docs, id_column, text_column, **rules)
+    return marked.withColumn(text_column, without_lines(F.col(text_column), F.col("_dropped"))).select(*docs.columns)

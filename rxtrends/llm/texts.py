@@ -141,6 +141,14 @@ def possibly_among(df: DataFrame, ids: DataFrame, id_column: str = "id") -> Data
     return found.withColumn("_maybe", maybe).select(*df.columns, "_maybe")
 
 
+def without_ids(df: DataFrame, ids: DataFrame, id_column: str = "id") -> DataFrame:
+    """Rows of ``df`` whose id is not in the column ``id`` of ``ids``; most of them are not shuffled."""
+    ids = stored(ids.select("id").distinct(), "ids")
+    marked = possibly_among(df, ids, id_column)
+    some = marked.where("_maybe").join(ids.withColumnRenamed("id", "_gone"), F.col(id_column) == F.col("_gone"), "left_anti")
+    return some.select(*df.columns).unionByName(marked.where("not _maybe").select(*df.columns))
+
+
 def texts_of(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Only the identifier and text of ``docs``, as ``id`` and ``text``; null text becomes empty."""
     return docs.select(

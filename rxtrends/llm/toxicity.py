@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtrends.llm.texts import map_rows, texts_of
+from rxtrends.llm.texts import map_rows, stored, texts_of
 
 #: Weight of a subsequence per place that it spans.
 DECAY = 0.7
@@ -151,17 +151,18 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(labelled: DataFrame, max_rows: int = 6000, n_landmarks: int = 160) -> ToxicityModel:
-    """Fit on ``id, text, toxic`` (0/1), at most about ``max_rows`` rows picked by a hash of their id.
+def train(texts: DataFrame, labels: DataFrame, max_rows: int = 6000, n_landmarks: int = 160) -> ToxicityModel:
+    """Fit on ``id, text`` and ``id, toxic`` (0/1), at most about ``max_rows`` labels picked by a hash of their id.
 
     Two thirds of them weigh their words as examples of their class, the rest
     turns margins into chances. Toxic texts are the rarer ones, so their words
     count twice. Only word counts and margins reach the driver.
     """
-    labelled = labelled.where("toxic is not null")
-    share = min(1.0, max_rows / max(1, labelled.count()))
+    labels = labels.where("toxic is not null")
+    share = min(1.0, max_rows / max(1, labels.count()))
     pick = F.pmod(F.xxhash64("id", F.lit("training")), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.withColumn("pick", pick).where(F.col("pick") < share)
+    picked = labels.withColumn("pick", pick).where(F.col("pick") < share)
+    sample = stored(texts.join(F.broadcast(picked), "id").select("id", "text", "toxic", "pick"), "training")
     examples, rest = sample.where(F.col("pick") < share * 2 / 3), sample.where(F.col("pick") >= share * 2 / 3)
 
     def words(batch: dict):
@@ -213,7 +214,7 @@ def score_toxicity(
     """
     texts = texts_of(docs, id_column, text_column).withColumn("held_out", held_out)
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("long").alias("toxic"))
-    model = train(texts.where(~F.col("held_out")).join(known, "id").select("id", "text", "toxic"), **training)
+    model = train(texts, known.where(~held_out), **training)
 
     def score(batch: dict):
         scores = model.scores(batch["text"].to_pylist()).tolist()
