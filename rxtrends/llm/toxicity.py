@@ -97,23 +97,31 @@ def units(text: str) -> set[str]:
     return found
 
 
-def fit_machine(kernels: np.ndarray, landmarks: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """Weights of the landmarks and a bias: a linear machine with squared hinge loss in Nyström space.
+def nystroem(kernels: np.ndarray) -> np.ndarray:
+    """What turns kernel values with the landmarks into coordinates, from the landmarks' own kernels."""
+    values, vectors = np.linalg.eigh(kernels.astype(float))
+    return vectors / np.sqrt(np.maximum(values, 1e-3))
 
-    ``toxic`` and ``clean`` weigh each word as an example of either class.
+
+def fit_machine(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, block: int = 20_000) -> np.ndarray:
+    """A linear machine with squared hinge loss; the last weight is the bias.
+
+    ``toxic`` and ``clean`` weigh each row as an example of either class.
     """
-    values, vectors = np.linalg.eigh(landmarks.astype(float))
-    root = vectors / np.sqrt(np.maximum(values, 1e-3))
-    x = np.column_stack([kernels @ root, np.ones(len(kernels))])
-    x, y, weight = np.vstack([x, x]), np.repeat([1.0, -1.0], len(x)), np.concatenate([toxic, clean]).astype(float)
-    beta = np.zeros(x.shape[1])
+    beta = np.zeros(x.shape[1] + 1)
     for _ in range(30):
-        active = (y * (x @ beta) < 1) * weight
-        new = np.linalg.solve((x.T * active) @ x + np.eye(len(beta)), (x.T * active) @ y)
+        square, line = np.eye(len(beta)), np.zeros(len(beta))
+        for i in range(0, len(x), block):
+            rows = np.column_stack([x[i : i + block], np.ones(len(x[i : i + block]))])
+            margin = rows @ beta
+            up, down = (margin < 1) * toxic[i : i + block], (margin > -1) * clean[i : i + block]
+            square += (rows.T * (up + down)) @ rows
+            line += rows.T @ (up - down)
+        new = np.linalg.solve(square, line)
         if np.abs(new - beta).max() < 1e-6:
             break
         beta = (beta + new) / 2
-    return np.append(root @ beta[:-1], beta[-1])
+    return beta
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -155,8 +163,7 @@ def train(texts: DataFrame, labels: DataFrame, max_rows: int = 6000, n_landmarks
     """Fit on ``id, text`` and ``id, toxic`` (0/1), at most about ``max_rows`` labels picked by a hash of their id.
 
     Two thirds of them weigh their words as examples of their class, the rest
-    turns margins into chances. Toxic texts are the rarer ones, so their words
-    count twice. Only word counts and margins reach the driver.
+    turns margins into chances. Only word counts and margins reach the driver.
     """
     labels = labels.where("toxic is not null")
     share = min(1.0, max_rows / max(1, labels.count()))
@@ -181,9 +188,12 @@ def train(texts: DataFrame, labels: DataFrame, max_rows: int = 6000, n_landmarks
     usual = np.argsort(-clean, kind="stable")[: n_landmarks - len(telling)]
     landmarks = [names[i] for i in dict.fromkeys([*telling, *usual])]
 
+    del rows
     table = landmark_table(landmarks)
-    weights = fit_machine(kernel_products(names, table), kernel_products(landmarks, table), 2 * toxic, clean)
-    model = ToxicityModel((table @ weights[:-1].astype(np.float32))[:, None], float(weights[-1]))
+    root = nystroem(kernel_products(landmarks, table))
+    # Toxic texts are the rarer ones, so their words count twice.
+    weights = fit_machine(kernel_products(names, (table @ root).astype(np.float32)), 2 * toxic, clean)
+    model = ToxicityModel((table @ (root @ weights[:-1])).astype(np.float32)[:, None], float(weights[-1]))
 
     def describe(batch: dict):
         yield from zip(batch["toxic"].to_pylist(), model.margins(batch["text"].to_pylist()).tolist())
