@@ -11,7 +11,10 @@ from rxtrends.llm.near_duplicates import near_duplicate_groups
 def texts():
     """Families of edited copies, exact copies, short, blank and null texts; all made up."""
     pick = random.Random(3)
-    word = lambda: "".join(pick.choice("abcdefgh") for _ in range(5))
+
+    def word():
+        return "".join(pick.choice("abcdefgh") for _ in range(5))
+
     rows = [None, "", " \t\n", "one", "One", "two words", "a b c d", "A b\tc\nd", "x " * 5000]
     for _ in range(6):
         base = [word() for _ in range(80)]
