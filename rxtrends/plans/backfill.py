@@ -30,7 +30,7 @@ from rxtrends.functions.materialize import materialize
 from rxtrends.plans.storage import finish_replacements, read_if_exists, replace_partitions
 from rxtrends.schemas import ROLLUP_COLUMNS, ROLLUP_SCHEMA
 from rxtrends.sources.catalogue import resolve_months
-from rxtrends.sources.extracts import SOURCE_FILE_COLUMN, scan_raw_lines
+from rxtrends.sources.extracts import SOURCE_FILE_COLUMN, extract_files, read_raw_csv, scan_raw_lines
 from rxtrends.sources.stored import read_rollup
 
 LOAD_RECORD_SCHEMA = T.StructType(
@@ -188,3 +188,36 @@ def month_reload(
     _write_months(spark, store, _roll_up_months(landed, chosen), chosen)
     store.record(spark, [(m, None) for m in chosen], "reload")
     return store.rollup(spark)
+
+
+def csv_backfill(
+    spark: SparkSession,
+    folder: str,
+    store: RollupStore,
+    first: str | dt.date = DEFAULT_FIRST_MONTH,
+    last: str | dt.date = DEFAULT_LAST_MONTH,
+    reload: Iterable[str | dt.date] = (),
+) -> DataFrame:
+    """Roll up the monthly CSV files of ``folder`` not yet recorded; return the whole stored rollup.
+
+    Only the files of pending months are opened, so a run after one month was
+    added reads that month alone and a run with nothing new writes nothing.
+    Months in ``reload`` are read again and their rows replaced, recorded or
+    not; one without a file is an error. A month is recorded after its rows are
+    written.
+    """
+    files = extract_files(spark, folder)
+    again = {parse_month(m) for m in reload}
+    missing = sorted(again - set(files))
+    if missing:
+        raise ValueError("no extract file to reload for " + ", ".join(f"{m:%Y-%m}" for m in missing))
+    done = {r["month"] for r in store.recorded(spark).collect()}
+    lo, hi = parse_month(first), parse_month(last)
+    fresh = {m for m in files if lo <= m <= hi} - done - again
+    months = sorted(fresh | again)
+    if months:
+        lines = read_raw_csv(spark, [files[m] for m in months])
+        _write_months(spark, store, monthly_rollup(lines), months)
+        store.record(spark, [(m, files[m]) for m in sorted(fresh)], "backfill")
+        store.record(spark, [(m, files[m]) for m in sorted(again)], "reload")
+    return store.rollup(spark)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from rxtrends.functions.files import file_system, hadoop_path
 from rxtrends.functions.literals import literal_rows
 
 
@@ -78,19 +79,19 @@ def replace_partitions(
     # The entry counts from here on: its plan is written last.
     spark.range(1).select(F.lit(json.dumps(plan)).alias("value")).coalesce(1).write.text(f"{entry}/plan")
     _replace(spark, path, entry, plan, df.schema)
-    _files(spark, entry).delete(_hadoop_path(spark, entry), True)
+    file_system(spark, entry).delete(hadoop_path(spark, entry), True)
 
 
 def finish_replacements(spark: SparkSession, path: str) -> None:
     """Complete replacements of partitions of ``path`` that were stopped after their journal entry was written."""
     journal = f"{path.rstrip('/')}.journal"
-    files = _files(spark, journal)
-    plans = files.globStatus(_hadoop_path(spark, f"{journal}/*/plan/_SUCCESS")) or []
+    files = file_system(spark, journal)
+    plans = files.globStatus(hadoop_path(spark, f"{journal}/*/plan/_SUCCESS")) or []
     for entry in sorted(str(status.getPath().getParent().getParent().toString()) for status in plans):
-        if not files.exists(_hadoop_path(spark, f"{entry}/done")):
+        if not files.exists(hadoop_path(spark, f"{entry}/done")):
             plan = json.loads(spark.read.text(f"{entry}/plan").first()[0])
             _replace(spark, path, entry, plan)
-            files.mkdirs(_hadoop_path(spark, f"{entry}/done"))
+            files.mkdirs(hadoop_path(spark, f"{entry}/done"))
 
 
 def _replace(spark: SparkSession, path: str, entry: str, plan: dict, schema=None) -> None:
@@ -109,11 +110,3 @@ def _replace(spark: SparkSession, path: str, entry: str, plan: dict, schema=None
     for value in plan["empty"]:
         spark.createDataFrame([], "nothing int").write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
 
-
-def _hadoop_path(spark: SparkSession, path: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-
-
-def _files(spark: SparkSession, path: str):
-    """The file system that holds ``path``."""
-    return _hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -7,13 +7,16 @@ from the name of the file it was delivered in (``EPD_yyyyMM``).
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import re
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxtrends.functions.files import file_system, hadoop_path
 from rxtrends.functions.periods import file_name_range, month_from_file_name, parse_month
 from rxtrends.schemas import RAW_COLUMNS, RAW_SCAN_COLUMNS
 
@@ -109,36 +112,85 @@ def scan_raw_lines(
     return bind_raw_columns(in_range, month).select(*RAW_SCAN_COLUMNS)
 
 
+# How extract files are written: doubled quotes inside quoted values, which may hold
+# line breaks. Only an unquoted empty value is null; the null text is one no file holds.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "nullValue": "\u0000",
+    "emptyValue": "",
+    "mode": "FAILFAST",
+}
+
+
+def extract_month(path: str) -> dt.date:
+    """The month an extract file is named after; ``ValueError`` when its name gives none."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    found = re.fullmatch(r"EPD_([0-9]{4})(0[1-9]|1[0-2])(\.csv)?", name)
+    if not found or found[1] == "0000":
+        raise ValueError(f"extract file name gives no month: {name!r}")
+    return dt.date(int(found[1]), int(found[2]), 1)
+
+
+def extract_files(spark: SparkSession, folder: str) -> dict[dt.date, str]:
+    """The monthly extract files of ``folder`` by month.
+
+    Hidden files and markers (names starting with ``.`` or ``_``) are skipped.
+    ``ValueError`` when another name gives no month or two files name one.
+    """
+    files: dict[dt.date, str] = {}
+    for status in file_system(spark, folder).listStatus(hadoop_path(spark, folder)):
+        path = status.getPath().toString()
+        if path.rsplit("/", 1)[-1].startswith((".", "_")):
+            continue
+        month = extract_month(path)
+        if month in files:
+            raise ValueError(f"two extract files for {month:%Y-%m}: {files[month]} and {path}")
+        files[month] = path
+    return files
+
+
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names in the first line of a file; nothing else of it is read."""
+    java = spark.sparkContext._jvm.java.io
+    stream = file_system(spark, path).open(hadoop_path(spark, path))
+    try:
+        line = java.BufferedReader(java.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([(line or "").removeprefix("\ufeff")]), ()))
+
+
 def read_raw_csv(
     spark: SparkSession,
     paths: list[str],
     first: str | dt.date | None = None,
     last: str | dt.date | None = None,
 ) -> DataFrame:
-    """Read monthly extract CSV files (header line, named ``EPD_yyyyMM``).
+    """Read monthly extract CSV files (header line, named ``EPD_yyyyMM``, with or without ``.csv``).
 
     Every value is read as text and then cast, so codes keep their leading
-    zeros. Files are grouped by header layout and each group is bound by
-    name, so a month whose columns come in another order is still read
-    correctly. The month comes from each file's name.
+    zeros; an unreadable number fails the job. Files are grouped by header
+    layout and each group is bound by name, so a month whose columns come in
+    another order is still read correctly. The month comes from each file's
+    name, and a name that gives none is an error. Values may hold line breaks,
+    so a file is read by one task, as a stream; months are read side by side.
     """
     if not paths:
         raise ValueError("no extract files given")
     layouts: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for path in paths:
-        header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
-        layouts[tuple(header)].append(path)
+        extract_month(path)
+        layouts[_header(spark, path)].append(path)
     frames = []
-    for files in layouts.values():
-        raw = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("mode", "FAILFAST")
-            .csv(files)
-        )
-        raw = raw.select("*", F.col("_metadata.file_name").alias("_file_name"))
-        bound = bind_raw_columns(raw, month_from_file_name(F.col("_file_name")))
-        frames.append(bound)
+    for header, files in layouts.items():
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
+        raw = spark.read.options(**CSV_OPTIONS).schema(schema).csv(files)
+        name = F.regexp_replace(F.col("_metadata.file_name"), r"\.csv$", "")
+        raw = raw.select("*", name.alias("_file_name"))
+        frames.append(bind_raw_columns(raw, month_from_file_name(F.col("_file_name"))))
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)

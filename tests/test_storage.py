@@ -24,7 +24,7 @@ def test_stopped_replacement_is_completed(spark, scratch, monkeypatch):
 
     def stopped(*_):
         # As if the job died after deleting a partition.
-        storage._files(spark, path).delete(storage._hadoop_path(spark, f"{path}/part=a"), True)
+        storage.file_system(spark, path).delete(storage.hadoop_path(spark, f"{path}/part=a"), True)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch:
