@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtrends.functions.periods import month_from_file_name
-from rxtrends.jobs.inputs import analysis_lines, fact_rows, landed_lines
+from rxtrends.jobs.inputs import analysis_lines, fact_rows, landed_lines, population_rows, rollup_rows
 from rxtrends.jobs.expected_sql import with_base
 from rxtrends.operators import clusters, products
+from rxtrends.operators.fact import build_fact
 
 
 def liquid_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,3 +193,63 @@ def seasonal_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
     """Chemicals grouped into three clusters by the shape of their yearly season."""
     lines = analysis_lines(spark, tables_dir, "2014-01", "2022-12")
     return clusters.cluster_profiles(clusters.seasonal_profiles(lines), k=3)
+
+
+def chemical_switching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-on-month shift of items between the chemicals of each section, to see substitution in shortages."""
+    return products.chemical_switching(fact_rows(spark, tables_dir))
+
+
+CHEMICAL_SWITCHING_SQL = with_base(
+    """
+, monthly AS (
+  SELECT left(upper(bnf_code), 9) AS chem, left(upper(bnf_code), 4) AS sec, month, coalesce(sum(items), 0) AS n
+  FROM fact GROUP BY ALL
+),
+sections AS (SELECT sec, month, sum(n) AS total FROM monthly GROUP BY ALL),
+pairs AS (
+  SELECT now.sec, now.month, now.total, old.total AS old_total
+  FROM sections now JOIN sections old ON now.sec = old.sec AND old.month = now.month - INTERVAL 1 MONTH
+  WHERE now.total > 0 AND old.total > 0
+),
+moves AS (
+  SELECT p.*, c.chem, coalesce(a.n, 0) AS n, coalesce(b.n, 0) AS old_n
+  FROM pairs p JOIN (SELECT DISTINCT sec, chem FROM monthly) c ON c.sec = p.sec
+  LEFT JOIN monthly a ON a.chem = c.chem AND a.month = p.month
+  LEFT JOIN monthly b ON b.chem = c.chem AND b.month = p.month - INTERVAL 1 MONTH
+)
+SELECT sec AS section_code, month, chem AS chemical_code, CAST(n AS BIGINT) AS items, CAST(old_n AS BIGINT) AS prev_items,
+       n / total AS share, old_n / old_total AS prev_share, n / total - old_n / old_total AS share_change,
+       sum(abs(n / total - old_n / old_total)) OVER (PARTITION BY sec, month) / 2 AS moved
+FROM moves WHERE n <> 0 OR old_n <> 0
+"""
+)
+
+
+def spend_growth_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each section's yearly growth in net cost, split into volume, price and product mix, 2014 to 2022."""
+    rollup = rollup_rows(spark, tables_dir, "2014-01", "2022-12")
+    return products.spend_growth_drivers(build_fact(rollup, population_rows(spark, tables_dir)))
+
+
+SPEND_GROWTH_DRIVERS_SQL = with_base(
+    """
+, yearly AS (
+  SELECT upper(bnf_code) AS code, left(upper(bnf_code), 4) AS sec, year,
+         coalesce(sum(items), 0) AS n, coalesce(sum(net_cost), 0) AS cost
+  FROM fact WHERE year <= 2022 GROUP BY ALL
+),
+sections AS (SELECT sec, year, sum(n) AS n, sum(cost) AS cost FROM yearly GROUP BY ALL),
+prices AS (
+  SELECT a.sec, a.year, CAST(sum(a.cost) AS DOUBLE) / nullif(sum(a.n * (CAST(b.cost AS DOUBLE) / b.n)), 0) AS price
+  FROM yearly a JOIN yearly b ON a.code = b.code AND b.year = a.year - 1
+  WHERE a.n > 0 AND b.n > 0 GROUP BY ALL
+)
+SELECT a.sec AS section_code, a.year, CAST(a.cost AS DECIMAL(38, 2)) AS net_cost,
+       CAST(a.cost AS DOUBLE) / CAST(b.cost AS DOUBLE) AS growth, a.n / b.n AS volume, p.price,
+       (CAST(a.cost AS DOUBLE) / CAST(b.cost AS DOUBLE)) / nullif(a.n / b.n * p.price, 0) AS mix
+FROM sections a JOIN sections b ON a.sec = b.sec AND b.year = a.year - 1
+LEFT JOIN prices p ON p.sec = a.sec AND p.year = a.year
+WHERE a.n > 0 AND b.n > 0 AND a.cost > 0 AND b.cost > 0
+"""
+)

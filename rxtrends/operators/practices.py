@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtrends.functions.codes import UNATTRIBUTED_PRACTICE_SUFFIX, code_prefix_candidates
-from rxtrends.functions.rates import safe_ratio
+from rxtrends.functions.rates import per_1000, safe_ratio
 from rxtrends.operators.cohorts import BASE_COHORTS, Cohort
 
 
@@ -118,3 +118,84 @@ def approx_cohort_practices(
     return tagged.groupBy("cohort", "month").agg(
         F.approx_count_distinct("practice_code", rsd).cast("double").alias("practices")
     )
+
+
+def yearly_board_populations(boards: DataFrame) -> DataFrame:
+    """``icb_code``, ``year`` and ``population`` from one row per board with a column ``POP_yyyy`` per year.
+
+    Missing and zero figures are left out.
+    """
+    years = [c for c in boards.columns if c.startswith("POP_") and c[4:].isdigit()]
+    figures = F.array(
+        *[F.struct(F.lit(int(c[4:])).alias("year"), F.col(c).cast("bigint").alias("population")) for c in years]
+    )
+    return boards.select(F.col("ICB_CODE").alias("icb_code"), F.inline(figures)).where("population > 0")
+
+
+def care_board_rates(kept: DataFrame, boards: DataFrame, cohorts: Sequence[Cohort] = BASE_COHORTS) -> DataFrame:
+    """Yearly items per 1,000 residents for each care board and base cohort, and for all boards together.
+
+    ``kept`` needs ``icb_code`` besides the scanned columns. A board without a
+    population in a year counts nowhere in that year, not even in the rate of
+    all boards.
+    """
+    populations = yearly_board_populations(boards).withColumn(
+        "_everyone", F.sum("population").over(Window.partitionBy("year"))
+    )
+    items = (
+        tag_base_cohorts(kept, cohorts)
+        .groupBy("icb_code", "cohort", F.year("month").alias("year"))
+        .agg(F.coalesce(F.sum("items"), F.lit(0)).alias("items"))
+    )
+    all_items = F.sum("items").over(Window.partitionBy("cohort", "year"))
+    return items.join(populations, ["icb_code", "year"]).select(
+        "icb_code", "cohort", "year", "items", "population",
+        per_1000("items", "population").alias("ItemsPer1000"),
+        per_1000(all_items, "_everyone").alias("all_boards_rate"),
+    )
+
+
+def patients_per_month(lists: DataFrame) -> DataFrame:
+    """``practice_code``, ``month``, ``patients`` and ``icb_code``: site lists summed per practice, repeats once.
+
+    Practice-months without patients are left out.
+    """
+    month = F.make_date((F.col("YEAR_MONTH") / 100).cast("int"), F.col("YEAR_MONTH") % 100, F.lit(1))
+    return (
+        lists.distinct()
+        .groupBy(F.col("PRACTICE_CODE").alias("practice_code"), month.alias("month"))
+        .agg(F.sum("REGISTERED_PATIENTS").alias("patients"), F.min("ICB_CODE").alias("icb_code"))
+        .where("patients > 0")
+    )
+
+
+def rate_outliers(kept: DataFrame, patients: DataFrame, prefix: str = "0501") -> DataFrame:
+    """Practices whose yearly items per patient lie outside their care board's distribution.
+
+    ``rate`` is items of codes starting with ``prefix`` per patient and year.
+    ``position`` tells whether it lies more than 1.5 interquartile ranges beyond
+    the board's quartiles. Only months with patients count; a practice belongs to
+    the board of its latest such month in the year.
+    """
+    items = (
+        kept.where(F.col("bnf_code").startswith(prefix)).groupBy("practice_code", "month").agg(F.sum("items").alias("items"))
+    )
+    yearly = (
+        patients.join(items, ["practice_code", "month"], "left")
+        .groupBy("practice_code", F.year("month").alias("year"))
+        .agg(
+            F.max_by("icb_code", "month").alias("icb_code"),
+            F.coalesce(F.sum("items"), F.lit(0)).alias("items"),
+            F.sum("patients").alias("patient_months"),
+        )
+        .withColumn("rate", 12 * F.col("items") / F.col("patient_months"))
+    )
+    quartiles = F.percentile("rate", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    board = Window.partitionBy("icb_code", "year")
+    q1, median, q3 = (F.col("_quartiles")[i] for i in range(3))
+    reach = 1.5 * (q3 - q1)
+    return yearly.withColumn("_quartiles", quartiles.over(board)).select(
+        "practice_code", "year", "icb_code", "items", "patient_months", "rate",
+        q1.alias("q1"), median.alias("median"), q3.alias("q3"),
+        F.when(F.col("rate") > q3 + reach, "high").when(F.col("rate") < q1 - reach, "low").otherwise("inside").alias("position"),
+    )

@@ -217,3 +217,84 @@ def items_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("items", 0.5, accuracy).cast("bigint").alias("p50"),
         F.percentile_approx("items", 0.9, accuracy).cast("bigint").alias("p90"),
     )
+
+
+def with_previous(totals: DataFrame, period: str, following, keys: list[str], measures: list[str]) -> DataFrame:
+    """Rows of ``keys`` and ``period`` with each measure and its value of the period before (``prev_``).
+
+    ``following`` is the period after a row's own. Each row is counted once in
+    its period and once in the next, so the input is read once and nothing is
+    joined; a measure without a row on one side is 0 there.
+    """
+    now = F.struct(F.col(period).alias(period), F.lit(True).alias("own"))
+    later = F.struct(following.alias(period), F.lit(False).alias("own"))
+    both = totals.withColumn("_at", F.explode(F.array(now, later)))
+    zero = F.lit(0)
+    return both.groupBy(*keys, F.col(f"_at.{period}").alias(period)).agg(
+        *[F.sum(F.when(F.col("_at.own"), F.col(m)).otherwise(zero)).alias(m) for m in measures],
+        *[F.sum(F.when(F.col("_at.own"), zero).otherwise(F.col(m))).alias(f"prev_{m}") for m in measures],
+    )
+
+
+def chemical_switching(facts: DataFrame) -> DataFrame:
+    """Shift of items between the chemicals of each section from one month to the next.
+
+    Growth of a whole section moves nothing; ``moved`` is the part of the
+    section that changed chemical. Months in which the section has no items, or
+    had none the month before, are left out.
+    """
+    chemical = hierarchy_prefix(F.upper("bnf_code"), CHEMICAL_LEN)
+    totals = facts.groupBy(chemical.alias("chemical_code"), "month").agg(
+        F.coalesce(F.sum("items"), F.lit(0)).alias("items")
+    )
+    moves = with_previous(totals, "month", F.add_months("month", 1), ["chemical_code"], ["items"])
+    section = Window.partitionBy("section_code", "month")
+    shares = (
+        moves.withColumn("section_code", hierarchy_prefix("chemical_code", SECTION_LEN))
+        .withColumns({"_all": F.sum("items").over(section), "_prev_all": F.sum("prev_items").over(section)})
+        .where("_all > 0 AND _prev_all > 0 AND (items != 0 OR prev_items != 0)")
+        .withColumns({"share": F.col("items") / F.col("_all"), "prev_share": F.col("prev_items") / F.col("_prev_all")})
+        .withColumn("share_change", F.col("share") - F.col("prev_share"))
+    )
+    return shares.select(
+        "section_code", "month", "chemical_code", "items", "prev_items", "share", "prev_share", "share_change",
+        (F.sum(F.abs("share_change")).over(section) / 2).alias("moved"),
+    )
+
+
+def spend_growth_drivers(facts: DataFrame) -> DataFrame:
+    """Yearly growth of each section's net cost as volume times price times product mix.
+
+    ``price`` compares products prescribed in both years at this year's items;
+    ``mix`` is what volume and price leave: moves to dearer or cheaper, new or
+    withdrawn products. ``facts`` should hold full years only.
+    """
+    totals = facts.groupBy(F.upper("bnf_code").alias("product"), F.year("month").alias("year")).agg(
+        F.coalesce(F.sum("items"), F.lit(0)).alias("items"),
+        F.coalesce(F.sum("net_cost"), F.lit(0)).cast("decimal(38,2)").alias("net_cost"),
+    )
+    products = with_previous(totals, "year", F.col("year") + 1, ["product"], ["items", "net_cost"])
+    lasting = (F.col("items") > 0) & (F.col("prev_items") > 0)
+    at_old_price = F.col("items") * F.col("prev_net_cost").cast("double") / F.col("prev_items")
+    sections = (
+        products.groupBy(hierarchy_prefix("product", SECTION_LEN).alias("section_code"), "year")
+        .agg(
+            *[F.sum(c).alias(c) for c in ("items", "prev_items", "net_cost", "prev_net_cost")],
+            F.sum(F.when(lasting, F.col("net_cost"))).cast("double").alias("_lasting_cost"),
+            F.sum(F.when(lasting, at_old_price)).alias("_old_price_cost"),
+        )
+        .where("items > 0 AND prev_items > 0 AND net_cost > 0 AND prev_net_cost > 0")
+    )
+    growth = F.col("net_cost").cast("double") / F.col("prev_net_cost").cast("double")
+    measured = sections.withColumns(
+        {
+            "growth": growth,
+            "volume": F.col("items") / F.col("prev_items"),
+            "price": safe_ratio("_lasting_cost", "_old_price_cost"),
+        }
+    )
+    return measured.select(
+        "section_code", "year", F.col("net_cost").cast("decimal(38,2)").alias("net_cost"),
+        "growth", "volume", "price",
+        safe_ratio(F.col("growth"), F.col("volume") * F.col("price")).alias("mix"),
+    )
