@@ -84,6 +84,19 @@ def _step(measure: str) -> Column:
     return F.floor(F.coalesce(F.expr(measure), F.lit(1.0)) * STEPS).cast("int")
 
 
+def _reached(labelled: DataFrame, stratum: str, label: str) -> dict[tuple[str, str], np.ndarray]:
+    """``(stratum, rule) -> table``: how many good and bad texts lie at or above each step of the rule's measure."""
+    rules = F.explode(F.array(*(F.struct(F.lit(n).alias("rule"), _step(m).alias("step")) for n, m in MEASURES.items())))
+    counted = labelled.select(stratum, label, rules.alias("r")).groupBy(stratum, "r.rule", "r.step").agg(
+        F.sum(F.col(label).cast("long")).alias("good"), F.count("*").alias("n")
+    )
+    found: dict[tuple[str, str], np.ndarray] = {}
+    for row in counted.collect():
+        table = found.setdefault((row[0], row["rule"]), np.zeros((STEPS + 1, 2), np.int64))
+        table[min(max(row["step"], 0), STEPS)] += (row["good"], row["n"] - row["good"])
+    return {key: table[::-1].cumsum(0)[::-1] for key, table in found.items()}
+
+
 def fit_cutoffs(
     labelled: DataFrame, stratum: str = "stratum", label: str = "good", risk: float = 0.05, doubt: float = 0.05
 ) -> dict[tuple[str, str], int]:
@@ -94,30 +107,38 @@ def fit_cutoffs(
     of its stratum's good texts, all rules together: risk and doubt are split
     evenly over the rules, and doubt over the strata too (Bonferroni). A rule's
     cutoffs are nested, so testing them from the mildest on until one fails
-    needs no further correction. Of those that pass, the strictest is taken
-    that rejects bad texts over ten times as often as good ones; a rule without
-    one, or with too few labels to prove its bound, gets no cutoff.
+    needs no further correction, and any that passes may be taken.
 
-    Labels are counted on the cluster; what comes back has at most
-    ``STEPS + 1`` rows per rule and stratum.
+    Rules are added one after another, the most useful first, each judged by the
+    texts that the earlier ones leave. Rejecting a share of the good texts costs
+    ten times what rejecting the same share of the bad ones gains. A rule takes
+    the cutoff that gains most, the mildest of equals, so it goes no further
+    than the bad texts that it is there for. One that gains nothing, or has too
+    few labels to prove its bound, gets no cutoff.
+
+    Labels are counted on the cluster, once for each rule added to a stratum;
+    what comes back has at most ``STEPS + 1`` rows per rule and stratum.
     """
-    rules = F.explode(F.array(*(F.struct(F.lit(n).alias("rule"), _step(m).alias("step")) for n, m in MEASURES.items())))
-    counted = labelled.where(F.col(label).isNotNull()).select(stratum, label, rules.alias("r")).groupBy(
-        stratum, "r.rule", "r.step"
-    ).agg(F.sum(F.col(label).cast("long")).alias("good"), F.count("*").alias("n"))
-    found: dict[tuple[str, str], np.ndarray] = {}
-    for row in counted.collect():
-        table = found.setdefault((row[0], row["rule"]), np.zeros((STEPS + 1, 2), np.int64))
-        table[min(max(row["step"], 0), STEPS)] += (row["good"], row["n"] - row["good"])
-    strata = len({s for s, _ in found})
-    cutoffs = {}
-    for key, table in found.items():
-        good, bad = table[::-1].cumsum(0)[::-1].T
-        most = allowed_rejections(int(good[0]), risk / len(MEASURES), doubt / len(MEASURES) / strata)
-        useful = (good <= most) & (bad * good[0] > 10 * good * bad[0])
-        if useful[1:].any():
-            cutoffs[key] = int(np.flatnonzero(useful[1:])[0]) + 1
-    return cutoffs
+    labelled = labelled.where(F.col(label).isNotNull())
+    every = left = _reached(labelled, stratum, label)
+    strata = len({s for s, _ in every})
+    provable = {
+        key: table[:, 0] <= allowed_rejections(int(table[0, 0]), risk / len(MEASURES), doubt / len(MEASURES) / strata)
+        for key, table in every.items()
+    }
+    cutoffs: dict[tuple[str, str], int] = {}
+    while True:
+        best: dict[str, tuple[int, str, int]] = {}
+        for key in sorted(left.keys() - cutoffs.keys(), key=str):
+            (n_good, n_bad), (good, bad) = every[key][0].tolist(), left[key].T
+            gain = np.where(provable[key], bad * n_good - 10 * good * n_bad, 0)[1:]
+            step = STEPS - int(np.argmax(gain[::-1]))
+            if gain[step - 1] > best.get(key[0], (0,))[0]:
+                best[key[0]] = int(gain[step - 1]), key[1], step
+        if not best:
+            return cutoffs
+        cutoffs |= {(s, rule): step for s, (_, rule, step) in best.items()}
+        left = _reached(labelled.where(F.size(failed_rules(cutoffs, F.col(stratum))) == 0), stratum, label)
 
 
 def failed_rules(cutoffs: dict[tuple[str, str], int], stratum: Column) -> Column:
@@ -153,6 +174,7 @@ def judge(
     """
     counts = stored(count_texts(docs, id_column, text_column, stratum_column), "text-counts")
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("good")).where("good is not null")
-    cutoffs = fit_cutoffs(counts.where(~base_failed()).join(known, "id"), "stratum", "good", risk, doubt)
+    labelled = stored(counts.where(~base_failed()).join(known, "id"), "labelled-counts")
+    cutoffs = fit_cutoffs(labelled, "stratum", "good", risk, doubt)
     judged = counts.withColumns({"base_failed": base_failed(), "failed_rules": failed_rules(cutoffs, F.col("stratum"))})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))

@@ -130,6 +130,14 @@ def test_quality_counts_and_safe_cutoffs(spark, docs):
     assert judged[7] and not judged[0] and len(judged) == len(TEXTS)
 
 
+def test_quality_rules_stop_where_their_bad_texts_do(spark):
+    # Bad texts are full of symbols, and their words are a little long; so are those of some good texts.
+    rows = [("s", 1, 50, 250 + i % 40, i % 3, 0, 0) for i in range(8000)]
+    rows += [("s", 0, 50, 285, 60 + i % 9, 0, 0) for i in range(600)]
+    known = spark.createDataFrame(rows, "stratum string, good int, " + ", ".join(f"{c} long" for c in quality.COUNTS))
+    assert quality.fit_cutoffs(known) == {("s", "symbols"): 60 * quality.STEPS // 285}
+
+
 def test_fingerprints_follow_content_not_offset(docs):
     pick = random.Random(4)
     text = " ".join("".join(pick.choice("abcdefghij") for _ in range(6)) for _ in range(60)).encode()
