@@ -151,19 +151,31 @@ def _spans(matches: Column, kind: str | None = None) -> Column:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in brackets; of overlapping spans the first counts."""
+    """``text`` with each span replaced by its kind in brackets.
+
+    Overlapping spans are replaced as one, from the start of the first to the
+    furthest end. It is named after the first that is not a ``term``, if any.
+    """
     order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    first = F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("at"))
+    # The span up to ``at`` stays open, and out of ``done``, until one begins behind it.
+    first = F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("at"), F.lit("").alias("kind"))
+
+    def closed(state: Column) -> Column:
+        return F.when(state["kind"] == "", state["done"]).otherwise(F.concat(state["done"], F.lit("["), state["kind"], F.lit("]")))
 
     def add(state: Column, span: Column) -> Column:
         start, end, kind = span["start"], span["end"], span["kind"]
         between = F.substring(text, (state["at"] + 1).cast("int"), (start - state["at"]).cast("int"))
-        return F.when(start < state["at"], state).otherwise(
-            F.struct(F.concat(state["done"], between, F.lit("["), kind, F.lit("]")).alias("done"), end.alias("at"))
+        wider = F.struct(
+            state["done"].alias("done"),
+            F.greatest(state["at"], end).alias("at"),
+            F.when(state["kind"] == "term", kind).otherwise(state["kind"]).alias("kind"),
         )
+        after = F.struct(F.concat(closed(state), between).alias("done"), end.alias("at"), kind.alias("kind"))
+        return F.when(start < state["at"], wider).otherwise(after)
 
     def rest(state: Column) -> Column:
-        return F.concat(state["done"], F.substring(text, (state["at"] + 1).cast("int"), F.char_length(text)))
+        return F.concat(closed(state), F.substring(text, (state["at"] + 1).cast("int"), F.char_length(text)))
 
     return F.when(F.size(spans) > 0, F.aggregate(order, first, add, rest)).otherwise(text)
 

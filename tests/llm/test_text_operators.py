@@ -105,6 +105,16 @@ def test_personal_data_and_revealing_terms(spark):
     assert clean[0] == "worda wordb [term] [email] wordc wordd." and clean[8] is None and clean[4] == "[term] was here"
 
 
+def test_overlapping_spans_are_replaced_whole(spark):
+    # A made-up number and address; a term may begin, end or lie inside an address, or reach over its end.
+    text = "+44 20 7946 0958 quorlin.x7@mail.example, x"
+    phone, email = ("phone", 0, 16), ("email", 17, 40)
+    cases = [[phone, email, ("term", a, b)] for a, b in ((17, 24), (28, 32), (33, 40), (33, 41))] + [[("term", 17, 24), ("term", 20, 27)]]
+    rows = spark.createDataFrame([(i, text, c) for i, c in enumerate(cases)], "i int, text string, spans array<struct<kind string, start long, end long>>")
+    clean = [r[0] for r in rows.orderBy("i").select(personal_data.redacted(F.col("text"), F.col("spans"))).collect()]
+    assert clean == ["[phone] [email], x"] * 3 + ["[phone] [email] x", "+44 20 7946 0958 [term]@mail.example, x"]
+
+
 def test_repeated_lines(spark):
     line = "A line that many documents share"
     texts = [line, f"x\n {line.upper()} \ny", f"{line}\n{line}", "é short\né short", None, "é short", "é short"]
