@@ -8,6 +8,8 @@ much a term tells about an entity, and terms that tell too much go as well.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: Words on either side of an entity that count as its context, within so many characters.
-CONTEXT_WORDS, CONTEXT_CHARS = 3, 60
+#: What is no word of an entity's context: the other entities in it.
+_OTHERS = "|".join([PATTERNS["email"], PATTERNS["ip"], PATTERNS["phone"], r"[0-9](?:[\x20-]?[0-9]){12,}+"])
 _FIELDS = ("start", "end", "value", "before", "after")
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 
@@ -41,11 +43,11 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), _BETWEEN_WORDS), lambda word: F.char_length(word) > 2)
+    return F.filter(F.split(F.lower(text), _BETWEEN_WORDS), lambda word: F.char_length(word) > 1)
 
 
 def _matches(text: Column, pattern: Column) -> Column:
-    """All matches with ``start``, ``end``, ``value`` and the text ``before`` and ``after``, up to the next ones."""
+    """All matches with ``start``, ``end``, ``value`` and the text of its line ``before`` and ``after``, up to the next ones."""
     values, pieces = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
     empty = F.expr("cast(array() as array<struct<start: bigint, end: bigint, value: string, before: string, after: string>>)")
 
@@ -57,8 +59,8 @@ def _matches(text: Column, pattern: Column) -> Column:
             start.alias("start"),
             end.alias("end"),
             value.alias("value"),
-            F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(F.get(pieces, i + 1), F.lit(CONTEXT_CHARS)).alias("after"),
+            F.substring_index(before, "\n", -1).alias("before"),
+            F.substring_index(F.get(pieces, i + 1), "\n", 1).alias("after"),
         )
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(match)).alias("found"))
 
@@ -86,37 +88,56 @@ def find_entities(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def revealing_terms(
-    docs: DataFrame, entities: DataFrame, text_column: str = "text", threshold: float = 0.95, min_contexts: int = 3
+    docs: DataFrame, entities: DataFrame, text_column: str = "text", threshold: float = 0.95, doubt: float = 0.05
 ) -> DataFrame:
     """``term, disclosure``: words that tell more than ``threshold`` of what identifies some entity.
 
     ``disclosure`` is the pointwise mutual information of term and entity as a
-    share of the entity's own information: 1 if the term occurs next to the
-    entity only, 0 if it says nothing. Terms count from ``min_contexts``
-    different contexts on, so copies of one passage prove nothing.
+    share of the entity's own information: 1 if the term occurs in the entity's
+    lines only, 0 if it says nothing. Every word of those lines is weighed. It
+    counts if words spread by chance would meet an entity as often with
+    probability ``doubt`` at most, among all words and entities (Chernoff's
+    bound). Lines are told apart by the lowest and by the highest hash of their other
+    words, and the smaller number of different ones is taken, so exact copies
+    prove nothing and those with few changes little. Many changed copies of one
+    passage can still make its rare words count; drop near-copies first.
     """
+    line = F.regexp_replace(F.concat_ws("\n", "e.before", "e.after"), _OTHERS, "\n")
     near = entities.select(F.explode("entities").alias("e")).select(
-        F.xxhash64("e.kind", "e.value").alias("entity"),
-        F.slice(F.reverse(_words(F.col("e.before"))), 1, CONTEXT_WORDS).alias("before"),
-        F.slice(_words(F.col("e.after")), 1, CONTEXT_WORDS).alias("after"),
-    )
-    near = near.withColumn("context", F.xxhash64("before", "after"))
-    # Contexts are counted once each, with how often they occur.
-    near = near.groupBy("entity", "context").agg(
-        F.first(F.array_distinct(F.concat("before", "after"))).alias("terms"), F.count("*").alias("n")
+        F.xxhash64("e.kind", "e.value").alias("entity"), _words(line).alias("terms")
     )
-    known = near.groupBy("entity").agg(F.sum("n").alias("n_entity"))
-    pairs = near.select("entity", "n", F.explode("terms").alias("term")).groupBy("entity", "term")
-    pairs = pairs.agg(F.sum("n").alias("n_both"), F.count("*").alias("contexts"))
-    pairs = stored(pairs.where(F.col("contexts") >= min_contexts).join(known, "entity"), "contexts")
-    if pairs.isEmpty():
-        return pairs.select("term", F.lit(1.0).alias("disclosure"))
+    known = near.groupBy("entity").agg(F.count("*").alias("n_entity"), F.sum(F.size("terms")).alias("n_near"))
+    known = stored(known, "known")
+    n_entities = known.count()
+    if not n_entities:
+        return entities.sparkSession.createDataFrame([], "term string, disclosure double")
 
     words = docs.select(F.explode(_words(F.col(text_column))).alias("term")).groupBy("term").count()
     words = stored(words, "words")
-    total = F.lit(float(words.agg(F.sum("count")).first()[0]))
-    told = F.log(total * F.col("n_both") / (F.col("count") * F.col("n_entity"))) / F.log(total / F.col("n_entity"))
-    scored = pairs.join(words, "term").groupBy("term").agg(F.max(told).alias("disclosure"))
+    total, n_words = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    hashes = F.array_sort(F.transform(F.array_distinct("terms"), lambda term: F.xxhash64(term)))
+    near = near.select("entity", hashes.alias("h"), F.explode("terms").alias("term")).withColumn("own", F.xxhash64("term"))
+
+    def other(first: int, second: int) -> Column:
+        found = F.try_element_at("h", F.lit(first))
+        return F.coalesce(F.when(found != F.col("own"), found).otherwise(F.try_element_at("h", F.lit(second))), F.lit(0))
+
+    pairs = near.select("entity", "term", other(1, 2).alias("low"), other(-1, -2).alias("high")).groupBy("entity", "term").agg(
+        F.count("*").alias("n_both"), F.least(F.countDistinct("low"), F.countDistinct("high")).alias("n")
+    )
+    pairs = pairs.join(known, "entity").withColumn("share", F.col("n_near") / F.lit(float(total)))
+    # Of all words, one that occurs nowhere else has the least chance to be here as often.
+    limit = math.log(doubt) - math.log(max(n_words, 1) * n_entities)
+    pairs = pairs.where(F.col("n") * F.log("share") <= limit).join(words, "term")
+    # Words between two entities are in the contexts of both, but occur once.
+    pairs = pairs.withColumns({c: F.least(c, "count") for c in ("n_both", "n")})
+    away = F.col("count") - F.col("n")
+    chance = F.col("n") * F.log(F.col("share") * F.col("count") / F.col("n")) + F.when(
+        away > 0, away * F.log((1 - F.col("share")) * F.col("count") / away)
+    ).otherwise(0.0)
+    more = F.col("n") > F.col("share") * F.col("count")
+    told = 1 + F.log(F.col("n_both") / F.col("count")) / F.log(F.lit(float(total)) / F.col("n_entity"))
+    scored = pairs.where(more & (chance <= limit)).groupBy("term").agg(F.max(told).alias("disclosure"))
     return stored(scored.where(F.col("disclosure") > threshold), "terms")
 
 

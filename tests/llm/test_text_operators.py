@@ -105,6 +105,19 @@ def test_personal_data_and_revealing_terms(spark):
     assert clean[0] == "worda wordb [term] [email] wordc wordd." and clean[8] is None and clean[4] == "[term] was here"
 
 
+def test_terms_anywhere_in_the_line_are_weighed_but_copies_are_not(spark):
+    # Made-up people and numbers. "Xu" stands far from a number; "Zorblat" is in copies of one line, each with a change.
+    pick = random.Random(8)
+    usual = ["".join(pick.choice("aeioulnrst") for _ in range(5)) for _ in range(400)]
+    texts = [" ".join(pick.choices(usual, k=30)) for _ in range(300)]
+    texts += [" ".join(["Xu", *pick.choices(usual, k=14), "+44 20 7946 0958", *pick.choices(usual, k=9)]) for _ in range(4)]
+    copy = ["Zorblat", *pick.choices(usual, k=30), "+44 20 7946 0123"]
+    texts += [" ".join([*copy[:i], "changed", *copy[i + 1 :]]) for i in (5, 12, 19, 28)]
+    docs = table(spark, texts)
+    terms = personal_data.revealing_terms(docs, personal_data.find_entities(docs)).collect()
+    assert [r.term for r in terms] == ["xu"]
+
+
 def test_overlapping_spans_are_replaced_whole(spark):
     # A made-up number and address; a term may begin, end or lie inside an address, or reach over its end.
     text = "+44 20 7946 0958 quorlin.x7@mail.example, x"
