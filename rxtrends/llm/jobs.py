@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtrends.llm import bpe, fingerprints, language_model, line_dedup, near_duplicates, packing, personal_data, quality, secret_scan, toxicity
+from rxtrends.llm import bpe, compression, fingerprints, language_model, line_dedup, near_duplicates, packing, personal_data, quality, secret_scan, toxicity
 from rxtrends.sources.tables import read_table
 
 
@@ -125,3 +125,11 @@ def language_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("id").cast("string").cast("binary")) % 7 == 2
     scored = language_model.score_texts(read_table(spark, tables_dir, "documents"), held_out)
     return scored.withColumnRenamed("id", "doc_id")
+
+
+def quality_score_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each document is of good quality, learned from labelled documents outside a held-out fifth."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("id").cast("string").cast("binary")) % 5 == 0
+    scored = compression.score_quality(docs, labels, held_out)
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int")).withColumnRenamed("id", "doc_id")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -122,6 +122,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, group: list[str], order: list[str], label: str = "ordered") -> DataFrame:
+    """``df`` with ``at``, the place of each row (from 0) by ``order`` within its ``group``, whose columns hold no nulls.
+
+    Rows are dealt out by ranges of both, so a group may be of any size;
+    ``part`` tells which range a row is in, and ``at`` rises within it and from
+    one to the next. Only one row per group and range is counted further.
+    """
+    keys = [*group, *order]
+    rows = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_row", F.monotonically_increasing_id())
+    rows = stored(rows, label).withColumn("part", F.shiftright("_row", 33))
+    parts = rows.groupBy(*group, "part").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    placed = rows.join(parts, [*group, "part"]).withColumn("at", F.col("_row") - F.col("_first") + F.col("_before"))
+    return placed.select(*df.columns, "part", "at")
+
+
 def possibly_among(df: DataFrame, ids: DataFrame, id_column: str = "id") -> DataFrame:
     """``df`` with a column ``_maybe``: false only if a row's id is surely not in the column ``id`` of ``ids``.
 
