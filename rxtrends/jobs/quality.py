@@ -13,6 +13,8 @@ from rxtrends.jobs.inputs import (
 )
 from rxtrends.jobs.expected_sql import with_base
 from rxtrends.operators import quality
+from rxtrends.plans.checked import load_checked
+from rxtrends.session import fresh_folder
 from rxtrends.sources.catalogue import resolve_months
 from rxtrends.sources.tables import read_table
 
@@ -79,8 +81,8 @@ GROUP BY r.source_file, f.first_landed, f.last_landed
 
 
 def raw_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw lines that cannot be rolled up correctly, each with the first failing reason."""
-    return quality.quarantined(landed_lines(spark, tables_dir))
+    """Raw lines that cannot be rolled up correctly, stored with the first failing reason; the others are rolled up."""
+    return load_checked(spark, landed_lines(spark, tables_dir), fresh_folder(spark, "checked"))[1]
 
 
 RAW_QUARANTINE_SQL = with_base(

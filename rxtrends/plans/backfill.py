@@ -1,10 +1,9 @@
 """Incremental monthly rollup: load only months not yet recorded as done.
 
-The rollup lives under ``<root>/rollup`` partitioned by month, and the load
-record under ``<root>/loads``: one row per completed month load, appended
-only after the month's rows are written. A month counts as done only when
-recorded, so a load that stopped halfway is redone, and because months are
-replaced by partition overwrite, redoing one never duplicates rows.
+The rollup is a table of months under ``<root>/rollup``. Its record is the load
+record: a month is done once it is listed there, which happens in the same step
+in which its rows begin to count. A load that stopped halfway is redone, and
+redoing one never duplicates rows.
 """
 
 from __future__ import annotations
@@ -17,84 +16,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxtrends.functions.codes import practice_kept
 from rxtrends.functions.periods import (
     DEFAULT_FIRST_MONTH,
     DEFAULT_LAST_MONTH,
-    file_name_for_month,
+    file_name_range,
+    month_from_file_name,
     parse_month,
     period_range,
 )
 from rxtrends.functions.literals import literal_rows
 from rxtrends.operators.rollup import monthly_rollup
-from rxtrends.functions.materialize import materialize
-from rxtrends.plans.storage import finish_replacements, read_if_exists, replace_partitions
-from rxtrends.schemas import ROLLUP_COLUMNS, ROLLUP_SCHEMA
+from rxtrends.plans.storage import PartTable
+from rxtrends.schemas import ROLLUP_SCHEMA
 from rxtrends.sources.catalogue import resolve_months
 from rxtrends.sources.extracts import SOURCE_FILE_COLUMN, extract_files, read_raw_csv, scan_raw_lines
-from rxtrends.sources.stored import read_rollup
 
-LOAD_RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("month", T.DateType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("recorded_at", T.TimestampType()),
-    ]
+#: What the load record says about a month: where it came from, how it was loaded, the
+#: landing time of its last line then, and the streamed batch that changed it.
+LOAD_NOTES = (
+    T.StructField("url", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("landed_to", T.TimestampNTZType()),
+    T.StructField("batch", T.LongType()),
 )
-
-
-_LOAD_SCHEMA = T.StructType(
-    [
-        T.StructField("month", T.DateType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("kind", T.StringType()),
-    ]
+_LOADS = T.StructType(
+    [T.StructField("month", T.DateType()), *(T.StructField(c, T.StringType()) for c in ("url", "kind", "landed_to"))]
 )
 
 
 @dataclass(frozen=True)
 class RollupStore:
-    """Locations of a stored monthly rollup and its load record."""
+    """Location of a stored monthly rollup and its load record."""
 
     root: str
 
     @property
-    def rollup_path(self) -> str:
-        return f"{self.root.rstrip('/')}/rollup"
-
-    @property
-    def record_path(self) -> str:
-        return f"{self.root.rstrip('/')}/loads"
+    def table(self) -> PartTable:
+        return PartTable(f"{self.root.rstrip('/')}/rollup", ROLLUP_SCHEMA, ("month",), LOAD_NOTES)
 
     def rollup(self, spark: SparkSession) -> DataFrame:
         """Every stored rollup row; empty before the first load."""
-        finish_replacements(spark, self.rollup_path)
-        try:
-            return read_rollup(spark, self.rollup_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return literal_rows(spark, [], ROLLUP_SCHEMA)
-            raise
+        return self.table.read(spark)
 
     def recorded(self, spark: SparkSession) -> DataFrame:
         """Months recorded as done (``month``), once each."""
-        return read_if_exists(spark, self.record_path, LOAD_RECORD_SCHEMA).select("month").distinct()
-
-    def record(self, spark: SparkSession, loads: list[tuple[dt.date, str | None]], kind: str) -> None:
-        """Append completed month loads to the record."""
-        if not loads:
-            return
-        rows = literal_rows(
-            spark, [(m, url, kind) for m, url in loads], _LOAD_SCHEMA
-        ).select(
-            "month",
-            file_name_for_month("month").alias("file_name"),
-            "url",
-            "kind",
-            F.current_timestamp().alias("recorded_at"),
-        )
-        rows.coalesce(1).write.mode("append").parquet(self.record_path)
+        return self.table.record(spark).select("month")
+
+    def load(self, rollup: DataFrame, loads: Iterable[tuple]) -> None:
+        """Replace months by their rows in ``rollup`` and record them as done.
+
+        ``loads`` has a month, its source, the kind of load and the landing time
+        of its last line for each; a month without rows ends up empty.
+        """
+        rows = [(m, url, kind, landed and landed.isoformat()) for m, url, kind, landed in loads]
+        self.table.replace(rollup, literal_rows(rollup.sparkSession, rows, _LOADS), sort_by=["bnf_code"])
 
 
 def pending_periods(
@@ -118,13 +94,13 @@ def _roll_up_months(landed: DataFrame, months: list[dt.date]) -> DataFrame:
     return monthly_rollup(lines)
 
 
-def _write_months(spark: SparkSession, store: RollupStore, rollup: DataFrame, months: list[dt.date]) -> None:
-    # The (small) rollup is computed once and checkpointed in the shared
-    # folder: finding the months with rows and the partitioned write then
-    # read it instead of the raw lines, and a lost executor does not send
-    # the write back to the raw scan.
-    materialised = materialize(rollup.select(*ROLLUP_COLUMNS))
-    replace_partitions(materialised, store.rollup_path, "month", months, sort_by=["bnf_code"])
+def _last_landings(landed: DataFrame, months: Iterable[dt.date]) -> dict[dt.date, dt.datetime | None]:
+    """When the last line of each of ``months`` that has any landed; null if the lines do not say."""
+    names = [f"EPD_{m.year:04d}{m.month:02d}" for m in months]
+    time = F.col("landed_at").cast("timestamp_ntz") if "landed_at" in landed.columns else F.lit(None).cast("timestamp_ntz")
+    lines = landed.where(F.col(SOURCE_FILE_COLUMN).isin(names))
+    found = lines.groupBy(month_from_file_name(F.col(SOURCE_FILE_COLUMN)).alias("month")).agg(F.max(time).alias("last"))
+    return {r["month"]: r["last"] for r in found.collect()}
 
 
 def incremental_backfill(
@@ -139,9 +115,8 @@ def incremental_backfill(
 
     Each pending month must resolve to exactly one catalogue entry, else the
     job fails before writing anything. Pending months whose extract has
-    landed are rolled up in one job and written by partition overwrite, then
-    recorded as done; a month without landed lines stays pending. A rerun
-    with nothing new writes nothing.
+    landed are rolled up and recorded as done in one job; a month without
+    landed lines stays pending. A rerun with nothing new writes nothing.
     """
     pending = pending_periods(spark, store, first, last)
     # One row per pending month (bounded by the range), checked here so the
@@ -154,19 +129,10 @@ def incremental_backfill(
         # Only months whose extract has landed are loaded and recorded; a
         # listed month without lines yet stays pending for a later run. A
         # month whose lines are all excluded is loaded, with no rows.
-        names = [r["file_name"] for r in resolved]
-        arrived = {
-            r[0]
-            for r in landed.where(F.col(SOURCE_FILE_COLUMN).isin(names))
-            .select(SOURCE_FILE_COLUMN)
-            .distinct()
-            .collect()
-        }
-        loads = [r for r in resolved if r["file_name"] in arrived]
-        if loads:
-            months = [r["month"] for r in loads]
-            _write_months(spark, store, _roll_up_months(landed, months), months)
-            store.record(spark, [(r["month"], r["url"]) for r in loads], "backfill")
+        arrived = _last_landings(landed, [r["month"] for r in resolved])
+        if arrived:
+            loads = [(r["month"], r["url"], "backfill", arrived[r["month"]]) for r in resolved if r["month"] in arrived]
+            store.load(_roll_up_months(landed, sorted(arrived)), loads)
     return store.rollup(spark)
 
 
@@ -179,17 +145,76 @@ def month_reload(
     """Recompute the given months from all landed lines and replace their rows.
 
     A month whose lines are now all dropped ends with no rows. Other months
-    are untouched. The months are recorded as done afterwards. Returns the
-    whole stored rollup.
+    are untouched. The months are recorded as done with it. Returns the whole
+    stored rollup.
     """
     chosen = sorted({parse_month(m) for m in months})
     if not chosen:
         return store.rollup(spark)
-    _write_months(spark, store, _roll_up_months(landed, chosen), chosen)
-    store.record(spark, [(m, None) for m in chosen], "reload")
+    arrived = _last_landings(landed, chosen)
+    store.load(_roll_up_months(landed, chosen), [(m, None, "reload", arrived.get(m)) for m in chosen])
     return store.rollup(spark)
 
 
+_STALE_SCHEMA = T.StructType(
+    [
+        T.StructField("month", T.DateType()),
+        T.StructField("is_new", T.BooleanType()),
+        *(T.StructField(c, T.LongType()) for c in ("lines_before", "items_before", "lines_after", "items_after")),
+    ]
+)
+
+
+def stale_months(
+    landed: DataFrame,
+    store: RollupStore,
+    first: str | dt.date = DEFAULT_FIRST_MONTH,
+    last: str | dt.date = DEFAULT_LAST_MONTH,
+) -> DataFrame:
+    """Months with lines that the stored rollup lacks, because they landed after it was made.
+
+    ``is_new`` marks months never loaded. Lines and items (null as none) are
+    counted up to the month's last load and over all that have landed; only
+    lines of kept practices count. One pass over the lines: each task adds up
+    its own before anything is shuffled.
+    """
+    lines = landed.where(file_name_range(SOURCE_FILE_COLUMN, first, last) & practice_kept("PRACTICE_CODE")).select(
+        month_from_file_name(F.col(SOURCE_FILE_COLUMN)).alias("month"),
+        F.col("ITEMS").cast("long").alias("items"),
+        F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
+    )
+    loads = store.table.record(landed.sparkSession).select("month", "landed_to", F.lit(True).alias("loaded"))
+    # A load that does not know when its lines landed is taken to have had them all.
+    known = F.coalesce(F.col("loaded") & F.coalesce(F.col("landed_at") <= F.col("landed_to"), F.lit(True)), F.lit(False))
+    lines = lines.where("month is not null").join(loads, "month", "left").withColumn("known", known)
+    counted = lines.groupBy("month").agg(
+        F.bool_and(F.col("loaded").isNull()).alias("is_new"),
+        F.count_if("known").alias("lines_before"),
+        F.coalesce(F.sum(F.when(F.col("known"), F.col("items"))), F.lit(0)).alias("items_before"),
+        F.count("*").alias("lines_after"),
+        F.coalesce(F.sum("items"), F.lit(0)).alias("items_after"),
+    )
+    return counted.where("lines_after > lines_before").select(*_STALE_SCHEMA.names)
+
+
+def refresh_stale_months(
+    spark: SparkSession,
+    landed: DataFrame,
+    store: RollupStore,
+    first: str | dt.date = DEFAULT_FIRST_MONTH,
+    last: str | dt.date = DEFAULT_LAST_MONTH,
+) -> DataFrame:
+    """Reload the :func:`stale_months`, and no others, and return what was found stale.
+
+    The months take effect together; after a stop before that, the next run
+    finds them again. Without new lines nothing is written.
+    """
+    found = [tuple(r) for r in stale_months(landed, store, first, last).collect()]  # a row per month
+    if found:
+        month_reload(spark, landed, store, [row[0] for row in found])
+    return literal_rows(spark, found, _STALE_SCHEMA)
+
+
 def csv_backfill(
     spark: SparkSession,
     folder: str,
@@ -217,7 +242,6 @@ def csv_backfill(
     months = sorted(fresh | again)
     if months:
         lines = read_raw_csv(spark, [files[m] for m in months])
-        _write_months(spark, store, monthly_rollup(lines), months)
-        store.record(spark, [(m, files[m]) for m in sorted(fresh)], "backfill")
-        store.record(spark, [(m, files[m]) for m in sorted(again)], "reload")
+        loads = [(m, files[m], "reload" if m in again else "backfill", None) for m in months]
+        store.load(monthly_rollup(lines), loads)
     return store.rollup(spark)

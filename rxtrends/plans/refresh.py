@@ -34,7 +34,9 @@ def refresh(
     rollup = backfill.incremental_backfill(spark, landed, catalogue, store, first, last)
     base = root.rstrip("/")
     fact = publish.publish_fact(spark, rollup, population, base)
-    series = publish.write_series(spark, cohort_series(fact, STANDARD_COHORTS), f"{base}/series")
+    series = publish.write_series(
+        spark, cohort_series(fact, STANDARD_COHORTS), f"{base}/series", population=population
+    )
     publish.export_series_csv(series, f"{base}/csv")
     publish.write_chart_data(chart_feed(series), f"{base}/charts")
     return series

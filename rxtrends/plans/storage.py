@@ -1,30 +1,28 @@
-"""Partition-wise replacement of stored Parquet tables.
+"""Stored tables whose parts (months, cohorts) are replaced whole.
 
-Spark's overwrite of a partition deletes the old files before it moves the new
-ones into place, so a job that is stopped between the two loses the partition.
-Each replacement is therefore written to a journal next to the table first.
-Whoever reads or replaces partitions next completes what a stopped job left, by
-the same steps. One job at a time may write to a table.
+Rows are always written to a new folder. A small record next to them names, for
+every part, the folder that counts; it is written last and as one file, so it
+takes effect at once for all parts of a replacement. A job that stops earlier
+has changed nothing, and one that is reading meanwhile keeps the files it began
+with. Folders that no longer count can be deleted once no reader is left.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from rxtrends.functions.files import file_system, hadoop_path
 from rxtrends.functions.literals import literal_rows
 
 
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a Parquet folder, or an empty DataFrame of ``schema`` when it does not exist yet."""
-    finish_replacements(spark, path)
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
@@ -33,80 +31,66 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
-def _partition_value(value) -> str:
-    if isinstance(value, dt.date):
-        return value.isoformat()
-    return str(value)
-
-
-def replace_partitions(
-    df: DataFrame,
-    path: str,
-    column: str,
-    values: Iterable,
-    sort_by: list[str] | None = None,
-    present: Iterable | None = None,
-) -> None:
-    """Replace the partitions ``column=value`` of ``path`` for every value in ``values``.
-
-    Rows of ``df`` with a requested value go to their partition by dynamic
-    overwrite, one task per partition value, sorted within the file by
-    ``sort_by`` so Parquet statistics can skip row groups; rows of other
-    values are ignored. The rows go to the journal before anything is
-    replaced, so a stop at any point leaves the old or the new partitions. A requested value without rows is overwritten with an empty
-    file set, so its old rows disappear. Partitions not requested are left
-    untouched.
-
-    Which values have rows is found by a distinct query on ``df``; Catalyst
-    reduces it to the grouping columns it needs, so for an aggregate it is
-    a light scan rather than a second aggregation. ``present`` skips it when
-    the caller already knows.
+@dataclass(frozen=True)
+class PartTable:
+    """A table at ``path`` that is replaced by parts, the rows with the same values of the columns ``parts``.
+
+    ``notes`` are further columns of the record, about a part as a whole. One
+    job at a time may replace parts.
     """
-    wanted = {_partition_value(v) for v in values}
-    if not wanted:
-        return
-    rows = df.where(F.col(column).cast("string").isin(sorted(wanted)))
-    if present is None:
-        present = {_partition_value(r[0]) for r in rows.select(column).distinct().collect()}
-    else:
-        present = {_partition_value(v) for v in present} & wanted
-    spark = df.sparkSession
-    finish_replacements(spark, path)
-    entry = f"{path.rstrip('/')}.journal/{uuid.uuid4().hex}"
-    if present:
-        rows.write.parquet(f"{entry}/rows")
-    plan = {"column": column, "present": sorted(present), "empty": sorted(wanted - present), "sort_by": sort_by or []}
-    # The entry counts from here on: its plan is written last.
-    spark.range(1).select(F.lit(json.dumps(plan)).alias("value")).coalesce(1).write.text(f"{entry}/plan")
-    _replace(spark, path, entry, plan, df.schema)
-    file_system(spark, entry).delete(hadoop_path(spark, entry), True)
-
-
-def finish_replacements(spark: SparkSession, path: str) -> None:
-    """Complete replacements of partitions of ``path`` that were stopped after their journal entry was written."""
-    journal = f"{path.rstrip('/')}.journal"
-    files = file_system(spark, journal)
-    plans = files.globStatus(hadoop_path(spark, f"{journal}/*/plan/_SUCCESS")) or []
-    for entry in sorted(str(status.getPath().getParent().getParent().toString()) for status in plans):
-        if not files.exists(hadoop_path(spark, f"{entry}/done")):
-            plan = json.loads(spark.read.text(f"{entry}/plan").first()[0])
-            _replace(spark, path, entry, plan)
-            files.mkdirs(hadoop_path(spark, f"{entry}/done"))
-
-
-def _replace(spark: SparkSession, path: str, entry: str, plan: dict, schema=None) -> None:
-    column = plan["column"]
-    if plan["present"]:
-        rows = spark.read.schema(schema).parquet(f"{entry}/rows") if schema else spark.read.parquet(f"{entry}/rows")
-        out = rows.repartition(column)
-        if plan["sort_by"]:
-            out = out.sortWithinPartitions(column, *plan["sort_by"])
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .parquet(path)
-        )
-    for value in plan["empty"]:
-        spark.createDataFrame([], "nothing int").write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
 
+    path: str
+    schema: T.StructType
+    parts: tuple[str, ...]
+    notes: tuple[T.StructField, ...] = ()
+
+    def history(self, spark: SparkSession) -> DataFrame:
+        """Every replacement of every part: ``parts, version`` (null if it left no rows), ``nth, recorded_at`` and the notes."""
+        fields = [
+            *(self.schema[c] for c in self.parts),
+            T.StructField("version", T.StringType()),
+            T.StructField("nth", T.LongType()),
+            T.StructField("recorded_at", T.TimestampType()),
+            *self.notes,
+        ]
+        return read_if_exists(spark, f"{self.path}/record", T.StructType(fields))
+
+    def record(self, spark: SparkSession) -> DataFrame:
+        """The latest replacement of each part."""
+        history = self.history(spark)
+        rest = F.struct(*(c for c in history.columns if c not in self.parts))
+        return history.groupBy(*self.parts).agg(F.max_by(rest, "nth").alias("last")).select(*self.parts, "last.*")
+
+    def _key(self) -> Column:
+        return F.concat_ws("/", "version", *(F.col(c).cast("string") for c in self.parts))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows that count. Filters on ``parts`` keep other parts' files from being opened."""
+        counting = [r[0] for r in self.record(spark).where("version is not null").select(self._key()).collect()]
+        if not counting:
+            return literal_rows(spark, [], self.schema)
+        fields = [f for f in self.schema.fields if f.name not in self.parts]
+        laid_out = [T.StructField("version", T.StringType()), *(self.schema[c] for c in self.parts)]
+        rows = spark.read.schema(T.StructType(fields + laid_out)).parquet(f"{self.path}/rows")
+        return rows.where(self._key().isin(counting)).select(*self.schema.names)
+
+    def replace(self, rows: DataFrame, replaced: DataFrame, sort_by: Sequence[str] = ()) -> None:
+        """Replace the parts that ``replaced`` lists, with their notes, by ``rows``.
+
+        A listed part without rows ends up empty; a part that has rows but is
+        not listed is replaced too, without notes. Other parts stay as they are.
+        ``rows`` may come from this table. They are computed once and written by
+        one task per part, sorted by ``sort_by``, so that readers can skip some.
+        """
+        spark = rows.sparkSession
+        nth = (self.history(spark).agg(F.max("nth")).first()[0] or 0) + 1
+        version = f"{nth}-{uuid.uuid4().hex}"
+        folder = f"{self.path}/rows/version={version}"
+        out = rows.select(*self.schema.names).repartition(*self.parts).sortWithinPartitions(*self.parts, *sort_by)
+        out.write.partitionBy(*self.parts).parquet(folder)
+        written = spark.read.schema(self.schema).parquet(folder).select(*self.parts).distinct()
+        entries = replaced.join(written.withColumn("version", F.lit(version)), list(self.parts), "full_outer")
+        entries = entries.withColumns({"nth": F.lit(nth).cast("long"), "recorded_at": F.current_timestamp()})
+        notes = (F.col(f.name).cast(f.dataType) if f.name in replaced.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in self.notes)
+        entries = entries.select(*self.parts, "version", "nth", "recorded_at", *notes)
+        entries.coalesce(1).write.mode("append").parquet(f"{self.path}/record")

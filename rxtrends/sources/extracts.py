@@ -118,7 +118,6 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "nullValue": "\u0000",
     "emptyValue": "",
     "mode": "FAILFAST",
@@ -163,6 +162,28 @@ def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(next(csv.reader([(line or "").removeprefix("\ufeff")]), ()))
 
 
+def files_with_inner_breaks(spark: SparkSession, paths: list[str]) -> set[str]:
+    """Which CSV files have a line break inside a quoted value.
+
+    The first such value leaves a line with an odd number of quotes. Lines are
+    checked in parallel, wherever a file is split.
+    """
+    if not paths:
+        return set()
+    lines = spark.read.text(paths)
+    odd = F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1
+    found = lines.where(odd).select(F.col("_metadata.file_path").alias("path")).distinct()
+    names = {r["path"].rsplit("/", 1)[-1] for r in found.collect()}
+    return {path for path in paths if path.rsplit("/", 1)[-1] in names}
+
+
+def _larger_than_a_split(spark: SparkSession, path: str) -> bool:
+    split = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes")
+    )
+    return file_system(spark, path).getFileStatus(hadoop_path(spark, path)).getLen() > split
+
+
 def read_raw_csv(
     spark: SparkSession,
     paths: list[str],
@@ -175,19 +196,24 @@ def read_raw_csv(
     zeros; an unreadable number fails the job. Files are grouped by header
     layout and each group is bound by name, so a month whose columns come in
     another order is still read correctly. The month comes from each file's
-    name, and a name that gives none is an error. Values may hold line breaks,
-    so a file is read by one task, as a stream; months are read side by side.
+    name, and a name that gives none is an error.
+
+    A file whose values hold line breaks is read by one task, as a stream. Others
+    are read by many: a first pass over files larger than one task's share finds
+    out which they are. Months are read side by side.
     """
     if not paths:
         raise ValueError("no extract files given")
-    layouts: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    large = [path for path in paths if _larger_than_a_split(spark, path)]
+    splittable = set(large) - files_with_inner_breaks(spark, large)
+    layouts: dict[tuple[tuple[str, ...], bool], list[str]] = defaultdict(list)
     for path in paths:
         extract_month(path)
-        layouts[_header(spark, path)].append(path)
+        layouts[_header(spark, path), path not in splittable].append(path)
     frames = []
-    for header, files in layouts.items():
+    for (header, whole), files in layouts.items():
         schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
-        raw = spark.read.options(**CSV_OPTIONS).schema(schema).csv(files)
+        raw = spark.read.options(**CSV_OPTIONS, multiLine=whole).schema(schema).csv(files)
         name = F.regexp_replace(F.col("_metadata.file_name"), r"\.csv$", "")
         raw = raw.select("*", name.alias("_file_name"))
         frames.append(bind_raw_columns(raw, month_from_file_name(F.col("_file_name"))))

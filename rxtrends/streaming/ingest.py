@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +12,14 @@ from pyspark.sql import types as T
 from rxtrends.functions.periods import DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH
 from rxtrends.operators.cohorts import STANDARD_COHORTS, cohort_series
 from rxtrends.operators.fact import build_fact
-from rxtrends.operators.quality import with_quarantine_reason
+from rxtrends.operators.quality import passing, quarantined
 from rxtrends.operators.rollup import monthly_rollup
-from rxtrends.plans.storage import read_if_exists, replace_partitions
-from rxtrends.schemas import ROLLUP_COLUMNS, ROLLUP_KEYS, ROLLUP_SCHEMA, SERIES_COLUMNS
+from rxtrends.plans.backfill import RollupStore
+from rxtrends.plans.checked import quarantine_table
+from rxtrends.plans.publish import read_series_table
+from rxtrends.plans.upsert import upsert_series_months
+from rxtrends.schemas import ROLLUP_COLUMNS, ROLLUP_KEYS, ROLLUP_SCHEMA
 from rxtrends.sources.extracts import scan_raw_lines
-from rxtrends.sources.stored import read_rollup
 
 # Columns of a landed extract line, as delivered.
 RAW_LINE_SCHEMA = T.StructType(
@@ -71,32 +72,29 @@ def rollup_updates(
     return monthly_rollup(scan_raw_lines(lines, first, last))
 
 
-def _months_of(df: DataFrame) -> list[dt.date]:
-    return [r[0] for r in df.select("month").distinct().collect()]
-
-
-def merge_rollup_updates(spark: SparkSession, updates: DataFrame, rollup_path: str) -> list:
+def merge_rollup_updates(spark: SparkSession, updates: DataFrame, store: RollupStore) -> list:
     """Merge changed rollup rows (full totals) into the stored rollup, month by month.
 
     Stored rows of the touched months whose key was not updated are kept,
-    updated keys take the new totals, and only those months are rewritten,
-    in one job that reads the old files before its commit replaces them.
+    updated keys take the new totals, and only those months are replaced.
     Returns the touched months.
     """
     changed = updates.select(*ROLLUP_COLUMNS)
     months = _months_of(changed)
     if not months:
         return months
-    stored = read_if_exists(spark, rollup_path, _partitioned(ROLLUP_SCHEMA, "month"))
-    touched = stored.where(F.col("month").isin(months)).select(*ROLLUP_COLUMNS)
+    touched = store.rollup(spark).where(F.col("month").isin(months))
     s, u = touched.alias("s"), changed.select(*ROLLUP_KEYS).alias("u")
     cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"u.{k}")) for k in ROLLUP_KEYS]
     kept = s.join(u, cond, "left_anti").select(*ROLLUP_COLUMNS)
-    merged = kept.unionByName(changed)
-    replace_partitions(merged, rollup_path, "month", months, sort_by=["bnf_code"], present=months)
+    store.load(kept.unionByName(changed), [(m, None, "stream", None) for m in months])
     return months
 
 
+def _months_of(df: DataFrame) -> list[dt.date]:
+    return [r[0] for r in df.select("month").distinct().collect()]
+
+
 def _persisted(batch: DataFrame) -> DataFrame:
     # A micro-batch is read more than once by the sink; persisting it keeps
     # the stateful aggregation from running again for each read.
@@ -121,26 +119,20 @@ def run_rollup_ingest(
     """Process every landed file not yet processed and return the stored rollup.
 
     Progress and aggregation state live in ``<root>/_stream_rollup``; the
-    rollup is stored in ``<root>/rollup`` partitioned by month.
+    rollup is that of ``RollupStore(root)``.
     """
-    base = root.rstrip("/")
-    rollup_path = f"{base}/rollup"
+    base, store = root.rstrip("/"), RollupStore(root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         updates = _persisted(batch)
         try:
-            merge_rollup_updates(batch.sparkSession, updates, rollup_path)
+            merge_rollup_updates(batch.sparkSession, updates, store)
         finally:
             updates.unpersist()
 
     updates = rollup_updates(landing_stream(spark, landing_dir, max_files_per_trigger), first, last)
     _run(updates.writeStream.outputMode("update").foreachBatch(sink), f"{base}/_stream_rollup")
-    return read_if_exists(spark, rollup_path, _partitioned(ROLLUP_SCHEMA, "month")).select(*ROLLUP_COLUMNS)
-
-
-def _partitioned(schema: T.StructType, column: str) -> T.StructType:
-    fields = [f for f in schema.fields if f.name != column] + [schema[column]]
-    return T.StructType(fields)
+    return store.rollup(spark)
 
 
 def run_cohort_series_ingest(
@@ -156,98 +148,80 @@ def run_cohort_series_ingest(
 
     Each micro-batch merges its rollup changes, then recomputes the series
     rows of exactly the months it touched from those months' full rollup
-    and replaces them in ``<root>/series`` (partitioned by month), so late
-    lines revise past months. Returns the stored series.
+    and replaces them in ``<root>/series``, so late lines revise past months.
+    Returns the stored series.
     """
-    base = root.rstrip("/")
-    rollup_path, series_path = f"{base}/rollup", f"{base}/series"
+    base, store = root.rstrip("/"), RollupStore(root)
+    series_path = f"{base}/series"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         updates = _persisted(batch)
         try:
-            months = merge_rollup_updates(session, updates, rollup_path)
+            months = merge_rollup_updates(session, updates, store)
         finally:
             updates.unpersist()
-        if not months:
-            return
-        # The touched months are read back whole from the rewritten rollup.
-        month_rows = read_rollup(session, rollup_path).where(F.col("month").isin(months))
-        series = cohort_series(build_fact(month_rows, population), STANDARD_COHORTS)
-        rows = series.withColumnRenamed("date", "month").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            replace_partitions(rows, series_path, "month", months, sort_by=["cohort"])
-        finally:
-            rows.unpersist()
+        if months:
+            # The touched months are read back whole from the rewritten rollup.
+            month_rows = store.rollup(session).where(F.col("month").isin(months))
+            series = cohort_series(build_fact(month_rows, population), STANDARD_COHORTS)
+            upsert_series_months(session, series_path, series, months, population)
 
     updates = rollup_updates(landing_stream(spark, landing_dir, max_files_per_trigger), first, last)
     _run(updates.writeStream.outputMode("update").foreachBatch(sink), f"{base}/_stream_series")
-    schema = T.StructType(
-        [
-            T.StructField("cohort", T.StringType()),
-            T.StructField("items", T.LongType()),
-            T.StructField("ItemsPer1000", T.DoubleType()),
-            T.StructField("month", T.DateType()),
-        ]
-    )
-    stored = read_if_exists(spark, series_path, schema)
-    return stored.withColumnRenamed("month", "date").select(*SERIES_COLUMNS)
-
+    return read_series_table(spark, series_path)
 
-QUARANTINE_COLUMNS = ["source_file", "practice_code", "bnf_code", "items", "reason"]
 
+def add_batch(store: RollupStore, lines: DataFrame, batch_id: int, first: str | dt.date, last: str | dt.date) -> None:
+    """Add a batch of landed lines to the stored rollup, once.
 
-def run_quarantine_ingest(
+    The batch is summed first; its sums then join the stored ones of the months
+    it touches. These months and the batch's number are recorded in one step,
+    so a batch that is read a second time finds its number and changes nothing.
+    """
+    spark = lines.sparkSession
+    if not store.table.history(spark).where(F.col("batch") == batch_id).isEmpty():
+        return
+    added = monthly_rollup(scan_raw_lines(lines, first, last)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        months = _months_of(added)
+        if months:
+            both = store.rollup(spark).where(F.col("month").isin(months)).unionByName(added)
+            sums = [F.sum(c).cast(ROLLUP_SCHEMA[c].dataType).alias(c) for c in ("items", "net_cost", "actual_cost", "quantity")]
+            keys = [c for c in ROLLUP_COLUMNS if c not in ("items", "net_cost", "actual_cost", "quantity")]
+            loads = added.select("month", F.lit("stream").alias("kind"), F.lit(batch_id).alias("batch")).distinct()
+            store.table.replace(both.groupBy(*keys).agg(*sums), loads, sort_by=["bnf_code"])
+    finally:
+        added.unpersist()
+
+
+def run_checked_ingest(
     spark: SparkSession,
     landing_dir: str,
     root: str,
+    first: str | dt.date = DEFAULT_FIRST_MONTH,
+    last: str | dt.date = DEFAULT_LAST_MONTH,
     max_files_per_trigger: int | None = None,
-    on_passing: Callable[[DataFrame, int], None] | None = None,
-) -> DataFrame:
-    """Validate landed lines as they arrive; divert failures to ``<root>/quarantine``.
-
-    Each micro-batch writes its failing lines (with the reason) and its
-    passing lines, unchanged, to ``<root>/passed``, both in a partition
-    named by the batch id, so a replayed batch overwrites its own output
-    and a restart never lists a line twice. ``<root>/passed`` is itself a
-    landing folder for downstream streams; ``on_passing`` may also receive
-    each batch of passing lines. Returns the quarantine table.
+) -> tuple[DataFrame, DataFrame]:
+    """Check landed lines as they arrive: good ones go into the rollup, bad ones into the quarantine.
+
+    Every line counts in one of the two tables, once: a batch that is read
+    again after a stop replaces its own part of the quarantine and is not added
+    to the rollup a second time. Progress is kept in ``<root>/_stream_checked``.
+    Returns the stored rollup of ``RollupStore(root)`` and the quarantine, with
+    the reason for each line.
     """
-    base = root.rstrip("/")
-    quarantine_path, passed_path = f"{base}/quarantine", f"{base}/passed"
+    store, quarantine = RollupStore(root), quarantine_table(root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        checked = with_quarantine_reason(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        failing = checked.where(F.col("reason").isNotNull()).select(
-            "source_file",
-            F.col("PRACTICE_CODE").alias("practice_code"),
-            F.col("BNF_CODE").alias("bnf_code"),
-            F.col("ITEMS").alias("items"),
-            "reason",
-        )
-        ok = checked.where(F.col("reason").isNull()).drop("reason")
-        for df, path in ((failing, quarantine_path), (ok, passed_path)):
-            (
-                df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(path)
-            )
-        if on_passing is not None:
-            on_passing(ok, batch_id)
-        checked.unpersist()
+        lines = _persisted(batch)
+        try:
+            failing = quarantined(lines).withColumn("batch", F.lit(batch_id).cast("long"))
+            quarantine.replace(failing, failing.sparkSession.range(batch_id, batch_id + 1).toDF("batch"))
+            add_batch(store, passing(lines), batch_id, first, last)
+        finally:
+            lines.unpersist()
 
     stream = landing_stream(spark, landing_dir, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(sink), f"{base}/_stream_quarantine")
-    schema = T.StructType(
-        [
-            T.StructField("source_file", T.StringType()),
-            T.StructField("practice_code", T.StringType()),
-            T.StructField("bnf_code", T.StringType()),
-            T.StructField("items", T.LongType()),
-            T.StructField("reason", T.StringType()),
-            T.StructField("batch_id", T.LongType()),
-        ]
-    )
-    return read_if_exists(spark, quarantine_path, schema).select(*QUARANTINE_COLUMNS)
+    _run(stream.writeStream.foreachBatch(sink), f"{root.rstrip('/')}/_stream_checked")
+    return store.rollup(spark), quarantine.read(spark).drop("batch")

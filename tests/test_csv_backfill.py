@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from rxtrends.plans.backfill import RollupStore, csv_backfill
+from rxtrends.sources.extracts import files_with_inner_breaks, read_raw_csv
 
 HEADER = "PRACTICE_CODE,BNF_CODE,BNF_CHAPTER_PLUS_CODE,BNF_DESCRIPTION,ITEMS,NIC,ACTUAL_COST,TOTAL_QUANTITY"
 
@@ -74,3 +75,21 @@ def test_unusable_files_fail_and_store_nothing(spark, scratch, files, message):
     with pytest.raises(Exception, match=message):
         csv_backfill(spark, str(_folder(scratch, **files)), store)
     assert store.recorded(spark).count() == 0
+
+
+def test_large_files_without_inner_line_breaks_are_read_by_many_tasks(spark, scratch):
+    plain, broken = _line('"a, ""b"""') * 400, _line("a") * 200 + _line('"a\nb"') + _line("a") * 200
+    folder = _folder(scratch, EPD_202201=f"{HEADER}\n{plain}", EPD_202202__csv=f"{HEADER}\n{broken}")
+    files = [f"{folder}/EPD_202201", f"{folder}/EPD_202202.csv"]
+    usual = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in usual:
+            spark.conf.set(key, 2048)
+        assert {p.rsplit("/", 1)[-1] for p in files_with_inner_breaks(spark, files)} == {"EPD_202202.csv"}
+        assert read_raw_csv(spark, files[:1]).rdd.getNumPartitions() > 5
+        assert read_raw_csv(spark, files[1:]).rdd.getNumPartitions() == 1
+        found = read_raw_csv(spark, files).groupBy("month", "bnf_name").count().collect()
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
+    assert sorted((r["month"].month, r["bnf_name"], r["count"]) for r in found) == [(1, 'a, "b"', 400), (2, "a", 400), (2, "a\nb", 1)]

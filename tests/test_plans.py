@@ -60,8 +60,8 @@ def test_backfill_redoes_unrecorded_month_without_duplicates(spark, scratch, lin
     cat = catalogue(spark, month_list("2022-11", "2023-02"))
     # A stop after writing a month but before recording it: data written, no record.
     partial = monthly_rollup(scan_raw_lines(lines, "2022-11", "2022-11"))
-    partial.write.partitionBy("month").parquet(store.rollup_path)
-    assert store.recorded(spark).count() == 0
+    partial.write.partitionBy("month").parquet(f"{store.table.path}/rows/version=1-stopped")
+    assert store.recorded(spark).count() == 0 and store.rollup(spark).isEmpty()
     got = _rows(backfill.incremental_backfill(spark, lines, cat, store, "2022-11", "2023-02"))
     assert got == _rows(monthly_rollup(scan_raw_lines(lines, "2022-11", "2023-02")))
 

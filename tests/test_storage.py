@@ -1,38 +1,74 @@
-"""Partition replacement that survives a stop, and readers that refuse what they cannot read."""
+"""Part replacement that survives a stop, and readers that refuse what they cannot read."""
 
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rxtrends.functions.periods import month_from_file_name
-from rxtrends.plans import storage
 from rxtrends.plans.publish import export_series_csv
+from rxtrends.plans.storage import PartTable
 from rxtrends.sources.catalogue import resolve_months
 from rxtrends.sources.population import population_from_release
 from tests.builders import catalogue
 
 
-def _stored(spark, path):
-    return sorted(map(tuple, storage.read_if_exists(spark, path, "value int, part string").collect()))
+SCHEMA = T.StructType().add("value", "integer").add("part", "string").add("year", "integer")
 
 
-def test_stopped_replacement_is_completed(spark, scratch, monkeypatch):
-    path = f"{scratch}/table"
-    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "value int, part string")
-    storage.replace_partitions(rows, path, "part", ["a", "b", "c"])
+def _stored(spark, table):
+    return sorted(tuple(r) for r in table.read(spark).collect())
 
-    def stopped(*_):
-        # As if the job died after deleting a partition.
-        storage.file_system(spark, path).delete(storage.hadoop_path(spark, f"{path}/part=a"), True)
-        raise KeyboardInterrupt
 
+def _parts(spark, *parts):
+    return spark.createDataFrame(parts, "part string, year int")
+
+
+@pytest.mark.parametrize("stop", ["before the rows", "while rows are written", "before the record"])
+def test_stopped_replacement_changes_nothing(spark, scratch, monkeypatch, stop):
+    table = PartTable(f"{scratch}/table", SCHEMA, ("part", "year"))
+    old = spark.createDataFrame([(1, "a:b", 1), (2, "b", 1), (3, "b", 2)], SCHEMA)
+    table.replace(old, _parts(spark))
+    new = old.withColumn("value", F.col("value") * 10)
     with monkeypatch.context() as patch:
-        patch.setattr(storage, "_replace", stopped)
-        with pytest.raises(KeyboardInterrupt):
-            storage.replace_partitions(rows.withColumn("value", F.col("value") * 10), path, "part", ["a", "z"])
-    assert _stored(spark, path) == [(2, "b"), (3, "c"), (10, "a")]
-    assert _stored(spark, path) == [(2, "b"), (3, "c"), (10, "a")]
+        if stop == "while rows are written":
+            new = new.withColumn("value", F.when(F.col("year") == 2, F.raise_error(F.lit("stopped"))).otherwise(F.col("value")).cast("int"))
+        else:
+            real, writes = DataFrameWriter.parquet, []
+
+            def parquet(self, path, *args, **kwargs):
+                writes.append(path)
+                if len(writes) == (1 if stop == "before the rows" else 2):
+                    raise RuntimeError("stopped")
+                return real(self, path, *args, **kwargs)
+
+            patch.setattr(DataFrameWriter, "parquet", parquet)
+        with pytest.raises(Exception, match="stopped"):
+            table.replace(new, _parts(spark))
+    assert _stored(spark, table) == [(1, "a:b", 1), (2, "b", 1), (3, "b", 2)]
+    table.replace(old.where("value = 2"), _parts(spark, ("a:b", 1), ("b", 2)))
+    assert _stored(spark, table) == [(2, "b", 1)]
+
+
+def test_reader_keeps_whole_parts_during_a_replacement(spark, scratch):
+    table = PartTable(f"{scratch}/table", SCHEMA, ("part", "year"))
+    table.replace(spark.range(1000).selectExpr("1 as value", "'a' as part", "cast(id % 4 as int) as year"), _parts(spark))
+    reading = table.read(spark)
+    table.replace(spark.range(500).selectExpr("2 as value", "'a' as part", "cast(id % 2 as int) as year"), _parts(spark, ("a", 3)))
+    assert [tuple(r) for r in reading.groupBy("value").count().collect()] == [(1, 1000)]
+    # Years 0 and 1 are new, 2 is as it was and 3 is empty.
+    assert sorted(tuple(r) for r in table.read(spark).groupBy("year", "value").count().collect()) == [(0, 2, 250), (1, 2, 250), (2, 1, 250)]
+
+
+def test_filters_on_parts_open_only_their_files(spark, scratch):
+    table = PartTable(f"{scratch}/table", SCHEMA, ("part", "year"))
+    table.replace(spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "b", 2)], SCHEMA), _parts(spark))
+    table.replace(spark.createDataFrame([(4, "b", 1)], SCHEMA), _parts(spark))
+    plan = table.read(spark).where("part = 'b'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "part#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert _stored(spark, table) == [(1, "a", 1), (3, "b", 2), (4, "b", 1)]
 
 
 def test_missing_month_fails_whatever_columns_are_read(spark):

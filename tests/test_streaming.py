@@ -2,14 +2,17 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from rxtrends.operators.cohorts import cohort_series
 from rxtrends.operators.fact import build_fact
-from rxtrends.operators.quality import quarantined
+from rxtrends.operators.quality import passing, quarantined
 from rxtrends.operators.rollup import monthly_rollup
+from rxtrends.plans.checked import load_checked
 from rxtrends.sources import population_from_release, scan_raw_lines
-from rxtrends.streaming import run_cohort_series_ingest, run_quarantine_ingest, run_rollup_ingest
+from rxtrends.streaming import ingest, run_checked_ingest, run_cohort_series_ingest, run_rollup_ingest
+from rxtrends.streaming.ingest import add_batch
 from tests.builders import landed, line
 
 
@@ -62,14 +65,34 @@ def test_series_stream_revises_months_on_late_lines(spark, scratch):
     assert nov[0][2] == 16
 
 
-def test_quarantine_stream_lists_each_failure_once(spark, scratch):
+def test_checked_stream_counts_each_line_in_one_table(spark, scratch, monkeypatch):
     first, second = _waves(spark)
     landing = f"{scratch}/landing"
     first.coalesce(1).write.parquet(landing)
-    run_quarantine_ingest(spark, landing, scratch)
+    run_checked_ingest(spark, landing, scratch)
     second.coalesce(1).write.mode("append").parquet(landing)
-    streamed = _rows(run_quarantine_ingest(spark, landing, scratch))
-    assert streamed == _rows(quarantined(first.unionByName(second)))
-    assert {r[4] for r in streamed} == {"null_practice", "bad_file_name"}
-    passed = spark.read.parquet(f"{scratch}/passed")
-    assert passed.count() == 6 and passed.where(F.col("PRACTICE_CODE").isNull()).count() == 0
+
+    # A stop after the second batch was added, before it counts as done: it is read again.
+    def stopped(*args):
+        add_batch(*args)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "add_batch", stopped)
+        with pytest.raises(Exception, match="stopped"):
+            run_checked_ingest(spark, landing, scratch)
+    lines = first.unionByName(second)
+    for _ in range(2):
+        rollup, quarantine = run_checked_ingest(spark, landing, scratch)
+        assert _rows(quarantine) == _rows(quarantined(lines))
+        assert _rows(rollup) == _rows(monthly_rollup(scan_raw_lines(passing(lines), "2014-01", "2023-02")))
+    assert {r["reason"] for r in quarantine.collect()} == {"null_practice", "bad_file_name"}
+    assert rollup.agg(F.sum("items")).first()[0] == 27
+
+
+def test_checked_load_stores_both_kinds_of_lines(spark, scratch):
+    first, second = _waves(spark)
+    lines = first.unionByName(second)
+    for _ in range(2):
+        rollup, quarantine = load_checked(spark, lines, scratch)
+        assert quarantine.count() == 2 and rollup.agg(F.sum("items")).first()[0] == 27
