@@ -74,11 +74,14 @@ class PartTable:
         rows = spark.read.schema(T.StructType(fields + laid_out)).parquet(f"{self.path}/rows")
         return rows.where(self._key().isin(counting)).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, replaced: DataFrame, sort_by: Sequence[str] = ()) -> None:
+    def replace(
+        self, rows: DataFrame, replaced: DataFrame, sort_by: Sequence[str] = (), about: DataFrame | None = None
+    ) -> None:
         """Replace the parts that ``replaced`` lists, with their notes, by ``rows``.
 
         A listed part without rows ends up empty; a part that has rows but is
-        not listed is replaced too, without notes. Other parts stay as they are.
+        not listed is replaced too. ``about`` may give notes by some of the columns
+        ``parts`` instead, for all parts alike. Other parts stay as they are.
         ``rows`` may come from this table. They are computed once and written by
         one task per part, sorted by ``sort_by``, so that readers can skip some.
         """
@@ -91,6 +94,10 @@ class PartTable:
         written = spark.read.schema(self.schema).parquet(folder).select(*self.parts).distinct()
         entries = replaced.join(written.withColumn("version", F.lit(version)), list(self.parts), "full_outer")
         entries = entries.withColumns({"nth": F.lit(nth).cast("long"), "recorded_at": F.current_timestamp()})
-        notes = (F.col(f.name).cast(f.dataType) if f.name in replaced.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in self.notes)
+        if about is not None:
+            entries = entries.join(about, [c for c in about.columns if c in self.parts], "left")
+        notes = (
+            (F.col(f.name) if f.name in entries.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in self.notes
+        )
         entries = entries.select(*self.parts, "version", "nth", "recorded_at", *notes)
         entries.coalesce(1).write.mode("append").parquet(f"{self.path}/record")
