@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from rxtrends.llm.texts import arrow_schema, numbered, stored
 
-#: Children of a node, levels of a stored block, and the leaves that it holds.
+#: Children of a node, and levels of a stored block, which thus holds up to 4,096 leaves.
 CHILDREN, LEVELS = 16, 4
-BLOCK = CHILDREN ** (LEVELS - 1)
 
 _BLOCKS = "tree string, block long, n long, nodes binary, root string"
 _CHECKED = "id {id}, leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean"
@@ -45,24 +44,28 @@ def address(levels: int, depth: int, index):
     return tree_size(upper) + tree * tree_size(lower) + address(lower, depth, within)
 
 
+def _block_of(at: str, levels: int) -> Column:
+    return F.expr(f"{at} div {CHILDREN ** (levels - 1)}")
+
+
 def _digest(data: bytes) -> bytes:
     return sha256(data).hexdigest().encode()
 
 
-def _widths(block: int, n: int) -> list[int]:
+def _widths(block: int, n: int, most: int) -> list[int]:
     """How many nodes each level of a block has, from its root down to its ``n`` leaves.
 
-    The only block of a tree ends where a single node remains; others have all levels.
+    The only block of a tree ends where a single node remains; others have ``most`` levels.
     """
     widths = [n]
-    while widths[0] > 1 or (block and len(widths) < LEVELS):
+    while widths[0] > 1 or (block and len(widths) < most):
         widths.insert(0, -(-widths[0] // CHILDREN))
     return widths
 
 
-def grow(leaves: np.ndarray, block: int) -> np.ndarray:
+def grow(leaves: np.ndarray, block: int, most: int = LEVELS) -> np.ndarray:
     """The nodes of block number ``block`` of a tree, in the order of :func:`address`, from its leaves' digests."""
-    widths = _widths(block, len(leaves))
+    widths = _widths(block, len(leaves), most)
     levels = len(widths)
     nodes = np.zeros(tree_size(levels), "S64")
     nodes[address(levels, levels - 1, np.arange(len(leaves)))] = leaves
@@ -74,9 +77,9 @@ def grow(leaves: np.ndarray, block: int) -> np.ndarray:
     return nodes[: np.flatnonzero(nodes != b"")[-1] + 1]
 
 
-def siblings(nodes: np.ndarray, block: int, n: int) -> Callable[[int], list[bytes]]:
+def siblings(nodes: np.ndarray, block: int, n: int, most: int = LEVELS) -> Callable[[int], list[bytes]]:
     """A function of a leaf's number: digests before and after it among its siblings, then those of its ancestors."""
-    widths = _widths(block, n)
+    widths = _widths(block, n, most)
     rows = [nodes[address(len(widths), depth, np.arange(w))].tobytes() for depth, w in enumerate(widths)]
 
     def path(leaf: int) -> list[bytes]:
@@ -90,21 +93,21 @@ def siblings(nodes: np.ndarray, block: int, n: int) -> Callable[[int], list[byte
     return path
 
 
-def _forest(leaves: DataFrame) -> list[DataFrame]:
+def _forest(leaves: DataFrame, levels: int) -> list[DataFrame]:
     """Blocks of the trees whose leaves are ``tree, at, digest``: first those that hold them, last the roots'."""
     types = arrow_schema(leaves.sparkSession, _BLOCKS)
 
     def block_of(key: tuple, rows: pa.Table) -> pa.Table:
         tree, block = (k.as_py() for k in key)
         digests = np.array(rows.sort_by("at")["digest"].to_pylist(), "S64")
-        nodes = grow(digests, block)
+        nodes = grow(digests, block, levels)
         return pa.Table.from_pylist(
             [{"tree": tree, "block": block, "n": len(digests), "nodes": nodes.tobytes(), "root": nodes[0].decode()}], types
         )
 
     rounds = []
     while True:
-        grouped = leaves.select("tree", F.expr("at div %d" % BLOCK).alias("block"), "at", "digest").groupBy("tree", "block")
+        grouped = leaves.select("tree", _block_of("at", levels).alias("block"), "at", "digest").groupBy("tree", "block")
         rounds.append(stored(grouped.applyInArrow(block_of, _BLOCKS), "blocks"))
         large = rounds[-1].where("block > 0").select("tree").distinct()
         if large.isEmpty():
@@ -120,7 +123,7 @@ def _roots(rounds: list[DataFrame]) -> DataFrame:
     return found
 
 
-def _climb(rows: DataFrame, blocks: DataFrame, result: Callable, schema: str) -> DataFrame:
+def _climb(rows: DataFrame, blocks: DataFrame, levels: int, result: Callable, schema: str) -> DataFrame:
     """``result(row, path, block)`` for each of ``rows`` (``tree, at, ...``), with the siblings on its way to the root."""
     types = arrow_schema(rows.sparkSession, schema)
 
@@ -129,15 +132,15 @@ def _climb(rows: DataFrame, blocks: DataFrame, result: Callable, schema: str) ->
             return types.empty_table()
         (block,) = blocks.to_pylist()
         above = [x.encode() for x in block["above"]]
-        within = siblings(np.frombuffer(block["nodes"], "S64"), block["block"], block["n"])
-        found = (result(row, within(row["at"] % BLOCK) + above, block) for row in rows.to_pylist())
+        within = siblings(np.frombuffer(block["nodes"], "S64"), block["block"], block["n"], levels)
+        found = (result(row, within(row["at"] % CHILDREN ** (levels - 1)) + above, block) for row in rows.to_pylist())
         return pa.Table.from_pylist(list(found), types)
 
-    placed = rows.withColumn("block", F.expr("at div %d" % BLOCK))
+    placed = rows.withColumn("block", _block_of("at", levels))
     return placed.groupBy("tree", "block").cogroup(blocks.groupBy("tree", "block")).applyInArrow(run, schema)
 
 
-def _with_paths(rounds: list[DataFrame]) -> DataFrame:
+def _with_paths(rounds: list[DataFrame], levels: int) -> DataFrame:
     """The first round's blocks with ``above``, the siblings on the way from their roots to their tree's root."""
 
     def path(row: dict, path: list[bytes], block: dict) -> dict:
@@ -147,7 +150,8 @@ def _with_paths(rounds: list[DataFrame]) -> DataFrame:
     blocks = rounds[-1].withColumn("above", nothing)
     for lower in rounds[-2::-1]:
         below = lower.join(blocks.select("tree").distinct(), "tree", "left_semi")
-        paths = _climb(below.selectExpr("tree", "block as at"), blocks, path, "tree string, block long, above array<string>")
+        below = below.selectExpr("tree", "block as at")
+        paths = _climb(below, blocks, levels, path, "tree string, block long, above array<string>")
         joined = lower.join(paths, ["tree", "block"], "left")
         blocks = stored(joined.withColumn("above", F.coalesce("above", nothing)), "block-paths")
     return blocks
@@ -160,6 +164,7 @@ class Manifest:
     leaves: DataFrame
     blocks: DataFrame
     root: str | None
+    levels: int = LEVELS
 
 
 def row_digest(columns: list[str]) -> Column:
@@ -180,6 +185,7 @@ def build_manifest(
     columns: tuple[str, ...] = ("doc_id", "source", "lang", "n_chars", "text"),
     id_column: str = "doc_id",
     group_column: str = "source",
+    levels: int = LEVELS,
 ) -> Manifest:
     """Digest the ``columns`` of every row, with one tree per value of ``group_column``.
 
@@ -187,23 +193,23 @@ def build_manifest(
     by digest). Sixteen nodes at a time, the last ones perhaps fewer, are hashed
     into their parent until one remains. An empty table has no root.
 
-    Only digests are shuffled. Blocks hold 4,096 leaves at most, so a group of
-    any size is spread over many tasks.
+    Only digests are shuffled. Blocks of ``levels`` levels hold 4,096 leaves at
+    most by default, so a group of any size is spread over many tasks.
     """
     digests = stored(_digests(docs, list(columns), id_column, group_column), "digests")
     leaves = stored(numbered(digests, ["tree"], ["id", "digest"]).drop("part"), "leaves")
-    rounds = _forest(leaves)
+    rounds = _forest(leaves, levels)
     roots = _roots(rounds).selectExpr("'' as tree", "tree as name", "root as digest")
     names = stored(numbered(roots, ["tree"], ["name"]), "groups")
-    top = _forest(names)
+    top = _forest(names, levels)
 
     def path(row: dict, path: list[bytes], block: dict) -> dict:
         return {"tree": row["name"], "subroot": row["digest"], "onward": [x.decode() for x in path]}
 
-    onward = _climb(names, _with_paths(top), path, "tree string, subroot string, onward array<string>")
-    blocks = _with_paths(rounds).join(onward, "tree").withColumn("above", F.concat("above", "onward")).drop("onward", "root")
+    onward = _climb(names, _with_paths(top, levels), levels, path, "tree string, subroot string, onward array<string>")
+    blocks = _with_paths(rounds, levels).join(onward, "tree").withColumn("above", F.concat("above", "onward")).drop("onward", "root")
     root = _roots(top).first()
-    return Manifest(leaves, stored(blocks, "manifest"), root and root.root)
+    return Manifest(leaves, stored(blocks, "manifest"), root and root.root, levels)
 
 
 def verify(
@@ -246,4 +252,4 @@ def verify(
 
     known = rows.where("at is not null").select("tree", "at", "id", "digest", "now")
     new = rows.where("at is null").select(F.col("now_id").alias("id"), F.lit(root).cast("string").alias("root"), F.lit(False).alias("verified"))
-    return _climb(known, manifest.blocks, check, schema).unionByName(new, allowMissingColumns=True)
+    return _climb(known, manifest.blocks, manifest.levels, check, schema).unionByName(new, allowMissingColumns=True)
