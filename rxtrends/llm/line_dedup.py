@@ -95,7 +95,8 @@ def with_marks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     marks = stored(repeated_lines(docs, id_column, text_column, **rules), "line-marks")
     marked = possibly_among(docs, marks, id_column)
     marks = marks.select(F.col("id").alias("_marked_id"), F.col("dropped").alias("_dropped"))
-    some = marked.where("_maybe").join(marks, F.col(id_column) == F.col("_marked_id"), "left")
+    # Marks grow with the corpus, so they are never broadcast, not even where they would be small enough.
+    some = marked.where("_maybe").join(marks.hint("merge"), F.col(id_column) == F.col("_marked_id"), "left")
     return some.select(*docs.columns, "_dropped").unionByName(
         marked.where("not _maybe").select(*docs.columns), allowMissingColumns=True
     )
