@@ -9,6 +9,7 @@ much a term tells about an entity, and terms that tell too much go as well.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,27 +47,58 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), _BETWEEN_WORDS), lambda word: F.char_length(word) > 1)
 
 
+def _let(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result(value)`` with ``value`` computed once, also where lambdas within use it for each of their elements."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
+def _running_sums(numbers: Column, size: int = 256) -> Column:
+    """The sum of ``numbers`` up to each of them; as arrays are copied at every step, by runs of ``size``."""
+    zero = F.lit(0).cast("bigint")
+
+    def sums(some: Column) -> Column:
+        return F.aggregate(some, F.array(zero), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+
+    def added(runs: Column) -> Column:
+        totals = F.transform(runs, lambda run: F.aggregate(run, zero, lambda total, n: total + n))
+        return _let(
+            sums(totals),
+            lambda before: F.flatten(
+                F.transform(runs, lambda run, i: F.transform(F.slice(sums(run), 2, size), lambda n: n + F.get(before, i)))
+            ),
+        )
+
+    def split(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(numbers), F.lit(size))
+        return _let(F.transform(starts, lambda i: F.slice(numbers, i, size)), added)
+
+    return _let(numbers, split)
+
+
 def _matches(text: Column, pattern: Column) -> Column:
     """All matches with ``start``, ``end``, ``value`` and the text of its line ``before`` and ``after``, up to the next ones."""
-    values, pieces = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
     empty = F.expr("cast(array() as array<struct<start: bigint, end: bigint, value: string, before: string, after: string>>)")
 
-    def add(state: Column, i: Column) -> Column:
-        value, before = F.get(values, i), F.get(pieces, i)
-        start = state["at"] + F.char_length(before)
-        end = start + F.char_length(value)
-        match = F.struct(
-            start.alias("start"),
-            end.alias("end"),
-            value.alias("value"),
-            F.substring_index(before, "\n", -1).alias("before"),
-            F.substring_index(F.get(pieces, i + 1), "\n", 1).alias("after"),
+    def located(found: Column) -> Column:
+        values, pieces = found["values"], found["pieces"]
+        lengths = F.transform(
+            values, lambda value, i: (F.char_length(F.get(pieces, i)) + F.char_length(value)).cast("bigint")
         )
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(match)).alias("found"))
 
-    first = F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("found"))
-    counted = F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), first, add, lambda state: state["found"])
-    return F.when(F.size(values) > 0, counted).otherwise(empty)
+        def match(value: Column, i: Column, ends: Column) -> Column:
+            return F.struct(
+                (F.get(ends, i) - F.char_length(value)).alias("start"),
+                F.get(ends, i).alias("end"),
+                value.alias("value"),
+                F.substring_index(F.get(pieces, i), "\n", -1).alias("before"),
+                F.substring_index(F.get(pieces, i + 1), "\n", 1).alias("after"),
+            )
+
+        placed = _let(_running_sums(lengths), lambda ends: F.transform(values, lambda value, i: match(value, i, ends)))
+        return F.when(F.size(values) > 0, placed).otherwise(empty)
+
+    both = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("values"), F.split(text, pattern, -1).alias("pieces"))
+    return _let(both, located)
 
 
 def find_entities(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
