@@ -70,4 +70,14 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "series_csv_scan": store.series_csv_scan,
     "end_to_end_refresh": store.end_to_end_refresh,
     "yearly_chapter_items_sql": store.yearly_chapter_items_sql,
+    "condition_cohort_series": series.conditional_cohort_series,
+    "cohort_series_for_codes": series.formulary_series,
+    "series_share_sql": store.series_share,
+    "chemical_switching": products.chemical_switching,
+    "spend_growth_drivers": products.spend_growth_drivers,
+    "chemical_level_shifts": products.chemical_level_shifts,
+    "care_board_rates": practices.care_board_rates,
+    "practice_rate_outliers": practices.practice_rate_outliers,
+    "practice_cohort_rates": practices.practice_cohort_rates,
+    "practice_reach": practices.practice_reach,
 }

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtrends.functions.codes import practice_kept
-from rxtrends.functions.periods import file_name_range, month_from_file_name
+from rxtrends.functions.periods import file_name_range, month_from_file_name, period_range
 from rxtrends.jobs.inputs import analysis_lines, landed_lines, scanned_lines
 from rxtrends.jobs.expected_sql import with_base
 from rxtrends.operators import practices
+from rxtrends.plans.reach import practice_reach as reach_of_spans
+from rxtrends.plans.reach import store_reach
+from rxtrends.session import fresh_folder
 from rxtrends.sources.extracts import month_filter
 from rxtrends.sources.tables import read_table
 
@@ -74,6 +77,40 @@ FROM base_tagged GROUP BY 1, 2, 3
 )
 
 
+def practice_cohort_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly items per 1,000 registered patients per practice and base cohort, by the latest known list size."""
+    sites = read_table(spark, tables_dir, "practice_list_sizes")
+    return practices.practice_cohort_rates(analysis_lines(spark, tables_dir), sites)
+
+
+PRACTICE_COHORT_RATES_SQL = with_base(
+    _BASE_TAGS_SQL
+    + """
+, sums AS (
+  SELECT PRACTICE_CODE AS practice_code, cohort, month, CAST(coalesce(sum(ITEMS), 0) AS BIGINT) AS items
+  FROM base_tagged GROUP BY 1, 2, 3
+),
+lists AS (
+  SELECT PRACTICE_CODE AS practice_code, make_date(YEAR_MONTH // 100, YEAR_MONTH % 100, 1) AS list_month,
+         CAST(sum(REGISTERED_PATIENTS) AS BIGINT) AS patients
+  FROM (SELECT DISTINCT * FROM practice_list_sizes)
+  GROUP BY 1, 2 HAVING count(*) = count(REGISTERED_PATIENTS)
+)
+SELECT s.*, l.list_month, l.patients, 1000 * CAST(items AS DOUBLE) / nullif(patients, 0) AS ItemsPer1000
+FROM sums s ASOF LEFT JOIN lists l ON s.practice_code = l.practice_code AND s.month >= l.list_month
+"""
+)
+
+
+def practice_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Practices per chemical over the twelve months ending at each month, from stored monthly summaries."""
+    path = f"{fresh_folder(spark, 'reach')}/reach"
+    months = period_range(spark)
+    store_reach(analysis_lines(spark, tables_dir), path, months)
+    ends = sorted(r["month"] for r in months.collect())
+    return reach_of_spans(spark, path, list(zip(ends, ends[11:])))
+
+
 def practice_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month, practices prescribing and those seen for the first or last time."""
     return practices.practice_activity(analysis_lines(spark, tables_dir))

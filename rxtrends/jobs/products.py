@@ -10,6 +10,7 @@ from rxtrends.jobs.inputs import analysis_lines, fact_rows, landed_lines, popula
 from rxtrends.jobs.expected_sql import with_base
 from rxtrends.operators import clusters, products
 from rxtrends.operators.fact import build_fact
+from rxtrends.operators.shifts import chemical_level_shifts as shifts_of_lines
 
 
 def liquid_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,3 +254,8 @@ LEFT JOIN prices p ON p.sec = a.sec AND p.year = a.year
 WHERE a.n > 0 AND b.n > 0 AND a.cost > 0 AND b.cost > 0
 """
 )
+
+
+def chemical_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a chemical's share of all items moved to a lasting new level."""
+    return shifts_of_lines(analysis_lines(spark, tables_dir))

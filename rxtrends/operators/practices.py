@@ -72,6 +72,45 @@ def practice_cohort_items(kept: DataFrame, cohorts: Sequence[Cohort] = BASE_COHO
     )
 
 
+def monthly_list_sizes(sites: DataFrame) -> DataFrame:
+    """``practice_code, list_month, patients``: patients over all sites of a practice in each month.
+
+    Rows identical in every column count once. A month in which a site has no
+    number is left out, as its sum would be too small.
+    """
+    counted = sites.distinct().groupBy(
+        F.col("PRACTICE_CODE").alias("practice_code"), F.to_date(F.col("YEAR_MONTH").cast("string"), "yyyyMM").alias("list_month")
+    )
+    sums = counted.agg(F.sum("REGISTERED_PATIENTS").alias("patients"), F.bool_or(F.col("REGISTERED_PATIENTS").isNull()).alias("_gap"))
+    return sums.where("not _gap").drop("_gap")
+
+
+def practice_cohort_rates(kept: DataFrame, sites: DataFrame, cohorts: Sequence[Cohort] = BASE_COHORTS) -> DataFrame:
+    """Monthly items per 1,000 patients for each practice and base cohort, by the latest list size known by then.
+
+    List sizes and sums stand in one sequence per practice, in which each sum
+    takes the last list size before it. A practice has a few rows a month there,
+    however many lines it has.
+    """
+    sums = tag_base_cohorts(kept, cohorts).groupBy("practice_code", "cohort", "month").agg(
+        F.coalesce(F.sum("items"), F.lit(0)).alias("items")
+    )
+    lists = monthly_list_sizes(sites).select(
+        "practice_code", F.col("list_month").alias("month"), F.struct("list_month", "patients").alias("_list")
+    )
+    known = Window.partitionBy("practice_code").orderBy("month").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = sums.unionByName(lists, allowMissingColumns=True).withColumn("_list", F.max("_list").over(known))
+    return rows.where("cohort is not null").select(
+        "practice_code",
+        "cohort",
+        "month",
+        "items",
+        "_list.list_month",
+        "_list.patients",
+        per_1000("items", "_list.patients").alias("ItemsPer1000"),
+    )
+
+
 def practice_activity(kept: DataFrame) -> DataFrame:
     """Per month: practices prescribing, and those seen for the first or last time."""
     active = kept.select("practice_code", "month").distinct()
