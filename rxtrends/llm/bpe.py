@@ -17,35 +17,30 @@ from rxtrends.llm.texts import map_columns, texts_of
 #: How a text falls into words; merges never cross them.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded words that a task remembers, and bytes of words that one query encodes.
-KNOWN_WORDS, QUERY_BYTES = 300_000, 500_000
-#: Longer words go to the query that contracts many pairs in a step.
-LONG_WORD = 200
+KNOWN_WORDS, QUERY_BYTES = 500_000, 150_000
+#: Longer words are encoded in blocks of :data:`BLOCK` bytes, which are then joined.
+LONG_WORD, BLOCK = 200, 64
 
-#: Each step contracts the leftmost lowest-ranked pair of every word that still has
-#: one. A pair's key holds its rank, its place and that of its second token.
+#: Each step contracts the leftmost lowest-ranked pair of every word that still has one,
+#: and only a word's latest tokens are kept. ``best`` holds the pair's merged token and place.
 ENCODE = """
-WITH RECURSIVE state AS (
-    SELECT word, place, token, 0 AS step FROM start
-    UNION ALL
-    SELECT word, place, CASE WHEN key = best THEN (best >> 40)::INT ELSE token END, step + 1
+WITH RECURSIVE state(word, ids, best) USING KEY (word) AS (
+    SELECT word, list(token ORDER BY place), 0::BIGINT FROM start GROUP BY word
+    UNION
+    SELECT word, ids[:(best & 1048575) - 1] || [(best >> 20)::INT] || ids[(best & 1048575) + 2:], best
     FROM (
-        SELECT *, min(key) OVER (PARTITION BY word) AS best
+        SELECT p.word, any_value(ids) AS ids, min((m.merged::BIGINT << 20) + place) AS best
         FROM (
-            SELECT s.word, s.place, s.token, s.step, (m.merged::BIGINT << 40) + (s.place::BIGINT << 20) + s.next_place AS key
-            FROM (
-                SELECT *, lead(token) OVER ordered AS next, lead(place) OVER ordered AS next_place
-                FROM state WINDOW ordered AS (PARTITION BY word ORDER BY place)
-            ) s LEFT JOIN merges m ON m.first = s.token AND m.second = s.next
-        )
+            SELECT word, ids, unnest(ids[:-2]) AS first, unnest(ids[2:]) AS second, generate_subscripts(ids[2:], 1) AS place
+            FROM state
+        ) p JOIN merges m ON m.first = p.first AND m.second = p.second
+        GROUP BY p.word
     )
-    WHERE best IS NOT NULL AND place != (best & 1048575)
 )
-SELECT word, list(token ORDER BY place) AS ids
-FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
-GROUP BY word
+SELECT word, ids FROM state
 """
 
-#: The same for long words, in fewer steps: where the lowest-ranked pair of a word stands
+#: The same for long repetitive texts, in fewer steps: where the lowest-ranked pair of a word stands
 #: several times, all places are contracted at once (every other pair in a run such as aaaa),
 #: unless a merge made possible by one of them could come before the others (``alone``).
 ENCODE_LONG = """
@@ -102,13 +97,13 @@ class BytePairs:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         self._forget()
 
     def _forget(self) -> None:
         """Words seen so far: their number, and where each one's ids begin in ``ids`` and how many they are."""
         self.known: dict[str, int] = {}
-        self.ids, self.begins, self.counts = (np.empty(0, np.int64) for _ in range(3))
+        self.ids, self.begins, self.counts = (np.empty(0, t) for t in (np.int32, np.int64, np.int32))
 
     @cached_property
     def single(self) -> np.ndarray:
@@ -136,31 +131,62 @@ class BytePairs:
         self.db.register("rows_in", rows)
         self.db.execute(f"CREATE TABLE {name} AS FROM rows_in")
 
-    def _learn(self, words: list[str], query: str) -> None:
-        """Encode words that are no tokens themselves."""
-        raw = [word.encode() for word in words]
+    @cached_property
+    def pieces(self) -> dict[int, bytes]:
+        """The bytes of each token."""
+        return {rank: token for token, rank in self.ranks.items()}
+
+    def _ids(self, raw: list[bytes]) -> pa.ListArray:
+        """The token ids of each word, by queries over some of them at a time."""
         sizes = np.array([len(x) for x in raw])
-        ends = np.cumsum(sizes)
-        turns = np.flatnonzero(np.diff(ends // QUERY_BYTES)) + 1
-        for start, end in zip([0, *turns], [*turns, len(raw)]):
-            count = sizes[start:end]
+        order = np.argsort(sizes > LONG_WORD, kind="stable")
+        groups = (np.cumsum(sizes[order]) - 1) // QUERY_BYTES * 2 + (sizes[order] > LONG_WORD)
+        found = []
+        for some in np.split(order, np.flatnonzero(np.diff(groups)) + 1):
+            count = sizes[some]
             begins = np.repeat(np.cumsum(count) - count, count)
             rows = {
-                "word": np.repeat(np.arange(start, end, dtype=np.int32), count),
+                "word": np.repeat(some.astype(np.int32), count),
                 "place": (np.arange(len(begins)) - begins).astype(np.int32),
-                "token": self.single[np.frombuffer(b"".join(raw[start:end]), np.uint8)],
+                "token": self.single[np.frombuffer(b"".join(raw[i] for i in some), np.uint8)],
             }
             self.db.register("start", pa.table(rows))
-            found = self.db.sql(query).to_arrow_table()
-            ids = found["ids"].combine_chunks()
-            self._remember([words[i] for i in found["word"].to_pylist()], ids.flatten(), ids.value_lengths())
+            found.append(self.db.sql(ENCODE_LONG if count[0] > LONG_WORD else ENCODE).to_arrow_table())
+        found = pa.concat_tables(found).combine_chunks()
+        return found["ids"].combine_chunks().take(pa.array(np.argsort(found["word"].to_numpy())))
+
+    def _long_ids(self, raw: list[bytes]) -> list[list[int]]:
+        """The token ids of each long word, from those of its blocks.
+
+        Tokens are the right ones if each two neighbours are what encoding just
+        these two gives. So two parts join by encoding anew what is next to their
+        seam, if the outermost tokens stay; else more of it is taken.
+        """
+        blocks = [[x[i : i + BLOCK] for i in range(0, len(x), BLOCK)] for x in raw]
+        ids = iter(self._ids(list(chain.from_iterable(blocks))).to_pylist())
+        words = [[next(ids) for _ in parts] for parts in blocks]
+        while any(len(parts) > 1 for parts in words):
+            seams = [(parts, i, 8) for parts in words for i in range(0, len(parts) - 1, 2)]
+            while seams:
+                around = [parts[i][-n:] + parts[i + 1][:n] for parts, i, n in seams]
+                new = self._ids([b"".join(map(self.pieces.__getitem__, tokens)) for tokens in around]).to_pylist()
+                wider = []
+                for (parts, i, n), old, tokens in zip(seams, around, new):
+                    left, right = parts[i], parts[i + 1]
+                    if (n >= len(left) or tokens[0] == old[0]) and (n >= len(right) or tokens[-1] == old[-1]):
+                        parts[i], parts[i + 1] = left[:-n] + tokens + right[n:], []
+                    else:
+                        wider.append((parts, i, 4 * n))
+                seams = wider
+            words = [parts[::2] for parts in words]
+        return [parts[0] for parts in words]
 
     def _remember(self, words: list[str], ids: pa.Array, counts: pa.Array) -> None:
-        counts = counts.to_numpy(zero_copy_only=False).astype(np.int64)
+        counts = counts.to_numpy(zero_copy_only=False).astype(np.int32)
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(counts) - counts])
         self.counts = np.concatenate([self.counts, counts])
-        self.ids = np.concatenate([self.ids, ids.to_numpy(zero_copy_only=False)])
+        self.ids = np.concatenate([self.ids, ids.to_numpy(zero_copy_only=False).astype(np.int32)])
 
     def encode(self, texts: list[str]) -> pa.Array:
         """Token ids of each text."""
@@ -172,9 +198,11 @@ class BytePairs:
             raw = word.encode()
             (whole if raw in self.ranks else short if len(raw) <= LONG_WORD else long).append(word)
         self._remember(whole, pa.array([self.ranks[w.encode()] for w in whole], pa.int64()), pa.array([1] * len(whole)))
-        for words, query in ((short, ENCODE), (long, ENCODE_LONG)):
+        for words in (short, long):
             if words:
-                self._learn(words, query)
+                raw = [word.encode() for word in words]
+                ids = self._ids(raw) if words is short else pa.array(self._long_ids(raw), pa.list_(pa.int32()))
+                self._remember(words, ids.flatten(), ids.value_lengths())
         number = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
         counts = self.counts[number]
         ends = np.concatenate([[0], np.cumsum(counts)])

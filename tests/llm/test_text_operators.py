@@ -42,6 +42,19 @@ def test_byte_pairs_match_the_library_and_decode_to_the_text(docs):
         assert bytes(found[i].text) == (text or "").encode()
 
 
+def test_long_words_are_encoded_in_blocks():
+    import tiktoken
+
+    ranks = bpe.read_ranks(RANKS)
+    plain = tiktoken.Encoding("plain", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    pick = random.Random(3)
+    texts = ["".join(pick.choices(letters, k=20_000)) for letters in ("abcdefghijklmnopqrstuvwxyz", "acgt", "\u4e00\u4e8c\u4e09\u56db")]
+    texts += ["abc" * 3001, "thetion" * 999 + "t", "aab" * 2000 + "a" * 99, "=-" * 2003, "🙂" * 700]
+    texts.append(" ".join("".join(pick.choices("etaoin", k=pick.randrange(190, 700))) for _ in range(40)))
+    for text, ids in zip(texts, bpe.BytePairs(ranks).encode(texts).to_pylist()):
+        assert ids == plain.encode_ordinary(text)
+
+
 def test_packing_leaves_no_gaps_and_few_sequences(docs):
     rows = packing.pack(packing.token_pieces(docs, RANKS, capacity=64), capacity=64).collect()
     bins = {}
@@ -118,6 +131,15 @@ def test_terms_anywhere_in_the_line_are_weighed_but_copies_are_not(spark):
     assert [r.term for r in terms] == ["xu"]
 
 
+def test_places_of_many_matches(spark):
+    # Made-up addresses.
+    text = "\n".join(f"é{i} made.up{i}@mail.example" for i in range(3000))
+    (found,) = personal_data.find_entities(table(spark, [text])).collect()
+    emails = [e for e in found.entities if e.kind == "email"]
+    assert [text[e.start : e.end] for e in emails] == [f"made.up{i}@mail.example" for i in range(3000)]
+    assert emails[-1].before == "é2999 " and emails[0].after == ""
+
+
 def test_overlapping_spans_are_replaced_whole(spark):
     # A made-up number and address; a term may begin, end or lie inside an address, or reach over its end.
     text = "+44 20 7946 0958 quorlin.x7@mail.example, x"
