@@ -1,10 +1,8 @@
 """Jobs that write and maintain stored tables.
 
-Stored tables are plain Parquet folders partitioned by their natural unit
-of replacement (month for the rollup, cohort for the series, year for the
-fact table). A month or cohort is replaced by dynamic partition overwrite,
-so other partitions are never touched; a partition whose new content is
-empty is overwritten with an empty file set so its old rows disappear.
-Completed loads are recorded in a separate table written after the data,
-so a stop between the two only causes the month to be redone.
+Stored tables are Parquet folders in parts, their natural unit of replacement:
+months of the rollup, cohorts and years of the series. Replacing parts writes
+their rows to a new folder and then records which folder counts for each, so
+other parts are never touched, a part without rows ends up empty, and a stop in
+between changes nothing. A month of the rollup is done once it is recorded.
 """
