@@ -1,9 +1,14 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
 A word's chance is that of its class after the words before it, times its share
-of the class. Classes are predicted by a softmax over hashed features (the last
-word, the last two, and each of the two before alone); shares come from word
-counts of the whole training corpus.
+of the class, weighted by the pairs and triples of words that it ends.
+
+Classes are predicted by a softmax over hashed features (the last word, the last
+two, and each of the two before alone), trained by gradient steps. Every pair
+and triple of the training corpus has a weight of its own, so what is learned of
+context grows with the corpus. A weight that concerns one context only needs no
+steps: with a prior of some further words drawn from the shorter context, the
+gradient is zero where the chances equal the counts with those words added.
 """
 
 from __future__ import annotations
@@ -25,36 +30,61 @@ OWN_CLASSES = CLASSES // 2
 #: Gradient steps. Each sees its own share of the training texts, together all of them.
 STEPS = 4
 #: Bytes of text in a block, whose words are counted and looked up together.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
+#: Words that a context seen ``n`` times borrows from the shorter one: the first number times
+#: ``n + 1`` to the power of the second, as different followers grow.
+BORROWED = 2.0, 0.8
+#: Marks hashes of single words, whose lower bits tell their last letters; other hashes end in zeros.
+WORD, LOW_BITS = np.uint64(32), np.uint64(63)
 #: Stands for the end of a text.
-END = np.uint64(1)
+END = WORD
 _KEYS = np.random.default_rng(11).integers(1, 1 << 63, 5, np.uint64) | np.uint64(1)
 
 
 @dataclass
 class Tokens:
-    """Words of several texts one after another, each text closed by :data:`END`."""
+    """Hashes of the words of several texts one after another, each text closed by :data:`END`."""
 
     words: np.ndarray
-    endings: np.ndarray
     starts: np.ndarray
 
+    def before(self, count: int) -> list[np.ndarray]:
+        """The last word before each token, the one before that and so on; zero where the text begins."""
+        found, last = [], self.words
+        for _ in range(count):
+            last = self.shifted(last, 0)
+            found.append(last)
+        return found
+
+    def shifted(self, values: np.ndarray, first: int) -> np.ndarray:
+        """For each token the value of the one before it, ``first`` at the start of a text."""
+        out = np.concatenate([values[:1], values[:-1]])
+        out[self.starts] = first
+        return out
+
+    def runs(self) -> np.ndarray:
+        """Hashes of each token, then of each with the word before it, then of each with both before it."""
+        one, two = self.before(2)
+        pairs = _mixed(self.words * _KEYS[0] ^ _mixed(one * _KEYS[1]))
+        triples = _mixed(pairs * _KEYS[2] ^ _mixed(two * _KEYS[3]))
+        return np.concatenate([self.words, pairs & ~LOW_BITS, triples & ~LOW_BITS])
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ hashes >> np.uint64(29)) * _KEYS[4]
+
 
 def tokenize(texts: list[bytes]) -> Tokens:
     """Lower-cased (A-Z) words as hashes, with a number from 0 to 31 for their last two bytes."""
-    hashes, endings = [], []
+    hashes, sizes = [], []
     for text in texts:
         words = text.lower().split()
-        hashes += [hashed(words), [END]]
-        joined = np.frombuffer(b"\0" + b" ".join([*words, b""]), np.uint8).astype(np.int64)
+        joined = np.frombuffer(b"\0" + b" ".join([*words, b""]), np.uint8).astype(np.uint64)
         last = np.flatnonzero(joined == 32) - 1
-        endings += [(joined[last] * 7 + joined[last - 1]) % OWN_CLASSES, [0]]
-    sizes = np.array([len(h) for h in hashes]).reshape(-1, 2).sum(1)
-    return Tokens(
-        np.concatenate([np.asarray(h, np.uint64) for h in hashes]),
-        np.concatenate([np.asarray(e, np.int64) for e in endings]),
-        np.cumsum(sizes) - sizes,
-    )
+        endings = (joined[last] * np.uint64(7) + joined[last - 1]) % np.uint64(OWN_CLASSES)
+        hashes += [hashed(words) & ~LOW_BITS | WORD | endings[: len(words)], [END]]
+        sizes.append(len(words) + 1)
+    return Tokens(np.concatenate([np.asarray(h, np.uint64) for h in hashes]), np.cumsum(sizes) - sizes)
 
 
 @dataclass
@@ -67,15 +97,10 @@ class MaxEntropy:
 
     def classes(self, tokens: Tokens) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.own, tokens.words), len(self.own) - 1)
-        return np.where(self.own[at] == tokens.words, at, OWN_CLASSES + tokens.endings)
+        return np.where(self.own[at] == tokens.words, at, OWN_CLASSES + (tokens.words & (WORD - np.uint64(1))).astype(np.int64))
 
     def features(self, tokens: Tokens) -> list[np.ndarray]:
-        before, last = [], tokens.words
-        for _ in range(3):
-            last = np.concatenate([last[:1], last[:-1]])
-            last[tokens.starts] = 0
-            before.append(last)
-        one, two, three = before
+        one, two, three = tokens.before(3)
         mixed = one * _KEYS[0], one * _KEYS[1] ^ two * _KEYS[2], two * _KEYS[3], three * _KEYS[4]
         return [((m ^ m >> np.uint64(29)) * _KEYS[0] >> np.uint64(52)).astype(np.int64) for m in mixed]
 
@@ -98,12 +123,10 @@ class MaxEntropy:
             chances = np.exp(self.sums(features))
             chances /= chances.sum(1, keepdims=True)
             for feature in features:
-                order = np.argsort(feature, kind="stable")
+                order = np.argsort(feature.astype(np.int16), kind="stable")
                 ranked = feature[order]
-                last = np.flatnonzero(np.diff(ranked, append=-1))
-                sums = np.cumsum(chances[order], 0)[last]
-                sums[1:] -= sums[:-1].copy()
-                total[ranked[last], :CLASSES] -= sums
+                first = np.flatnonzero(np.diff(ranked, prepend=-1))
+                total[ranked[first], :CLASSES] -= np.add.reduceat(chances.take(order, 0), first)
         return total
 
     def class_logs(self, tokens: Tokens) -> np.ndarray:
@@ -151,6 +174,54 @@ def _train(texts: DataFrame, model: MaxEntropy) -> MaxEntropy:
     return model
 
 
+def _count_runs(blocks: DataFrame, n_parts: int) -> DataFrame:
+    """How often each run of up to three words occurs in the training texts, told to every block that has it.
+
+    A block sends its distinct hashes, in order, cut into ``n_parts`` ranges.
+    Returned are rows with ``block``, ``part`` and ``counts`` (64-bit numbers in
+    the order of the hashes), and rows without a block that sum up single words:
+    the most frequent of a range (``word``, ``ending``, ``count``), and for each
+    ending all its words (``count``, ``words``).
+    """
+    sent = "block int, part int, hashes binary, n binary"
+    told = "block int, part int, counts binary, word long, ending int, count long, words long"
+    sent_types, told_types = (arrow_schema(blocks.sparkSession, s) for s in (sent, told))
+
+    def count(group: pa.Table) -> pa.Table:
+        held = np.array(group["held_out"].to_pylist(), bool)
+        tokens = tokenize(as_bytes(group["text"].combine_chunks()))
+        hashes, code = np.unique(tokens.runs(), return_inverse=True)
+        trained = np.repeat(~held, np.diff(tokens.starts, append=len(tokens.words)))
+        n = np.bincount(code[np.tile(trained, 3)], minlength=len(hashes)).astype(np.uint32)
+        part = ((hashes >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(part, prepend=-1))
+        ranges = [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(part)])]
+        columns = [[group["block"][0].as_py()] * len(cuts), part[cuts]]
+        columns += [[x[r].tobytes() for r in ranges] for x in (hashes, n)]
+        return pa.table([pa.array(c, f.type) for c, f in zip(columns, sent_types)], schema=sent_types)
+
+    def add(group: pa.Table) -> pa.Table:
+        hashes = np.frombuffer(b"".join(group["hashes"].to_pylist()), np.uint64)
+        n = np.frombuffer(b"".join(group["n"].to_pylist()), np.uint32)
+        found, code = np.unique(hashes, return_inverse=True)
+        total = np.bincount(code, n).astype(np.int64)
+        ends = np.cumsum([len(x) // 4 for x in group["n"].to_pylist()])
+        rows = [
+            {"block": block, "part": part, "counts": counts.tobytes()}
+            for block, part, counts in zip(group["block"].to_pylist(), group["part"].to_pylist(), np.split(total[code], ends[:-1]))
+        ]
+        known = (found & WORD > 0) & (total > 0)
+        words, total = found[known], total[known]
+        endings = (words & (WORD - np.uint64(1))).astype(np.int64)
+        for i in np.lexsort((words.view(np.int64), -total))[:OWN_CLASSES]:
+            rows.append({"word": words.view(np.int64)[i], "ending": endings[i], "count": total[i]})
+        for ending in np.unique(endings):
+            rows.append({"ending": ending, "count": total[endings == ending].sum(), "words": (endings == ending).sum()})
+        return pa.Table.from_pylist(rows, schema=told_types)
+
+    return stored(blocks.groupBy("block").applyInArrow(count, sent).groupBy("part").applyInArrow(add, told), "run-counts")
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Log-probabilities (base 10) of every text in ``docs``, learned from those where ``held_out`` is false.
 
@@ -159,35 +230,18 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     ``base_score`` (add-one word frequencies) and ``score`` (this model).
 
     Texts are dealt to blocks of about :data:`BLOCK_BYTES`. Each block sends its
-    distinct words with their counts and gets back the corpus counts of just
-    those, so no task holds the whole vocabulary. Null and empty texts consist
-    of their end; without training texts every word is unknown.
+    distinct words, pairs and triples with their counts and gets back the corpus
+    counts of just those, so no task holds the whole vocabulary. Null and empty
+    texts consist of their end; without training texts every word is unknown.
     """
     texts = texts_of(docs, id_column, text_column).withColumn("held_out", held_out)
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = int(size // BLOCK_BYTES) + 1
+    size, n_texts = texts.agg(F.sum(F.octet_length("text")), F.count_if(~F.col("held_out"))).first()
+    n_blocks = int((size or 0) // BLOCK_BYTES) + 1
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")).repartition(n_blocks, "block")
-
-    def count(group: pa.Table) -> pa.Table:
-        held = np.array(group["held_out"].to_pylist(), bool)
-        tokens = tokenize(as_bytes(group["text"].combine_chunks()))
-        words, first, code = np.unique(tokens.words, return_index=True, return_inverse=True)
-        trained = np.repeat(~held, np.diff(tokens.starts, append=len(code)))
-        n = np.bincount(code[trained], minlength=len(words))
-        block = np.full(len(words), group["block"][0].as_py(), np.int32)
-        columns = [block, words.view(np.int64), tokens.endings[first].astype(np.int32), n]
-        return pa.table(dict(zip(("block", "word", "ending", "n"), columns)))
-
-    counted = blocks.groupBy("block").applyInArrow(count, "block int, word long, ending int, n long")
-    counts = stored(
-        counted.withColumns(
-            {"count": F.expr("sum(n) over (partition by word)"), "first": F.expr("min(block) over (partition by word) = block")}
-        ),
-        "word-counts",
-    )
-    words = counts.where("first and count > 0")
-    shares = {r[0]: (r[1], r[2]) for r in words.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()}
-    top = words.orderBy(F.desc("count"), "word").limit(OWN_CLASSES).collect()
+    counts = _count_runs(blocks, 2 * n_blocks)
+    endings = counts.where("words is not null").groupBy("ending").agg(F.sum("count"), F.sum("words"))
+    shares = {r[0]: (r[1], r[2]) for r in endings.collect()}
+    top = counts.where("word is not null").orderBy(F.desc("count"), "word").limit(OWN_CLASSES).collect()
     n_all, n_words = (sum(s[i] for s in shares.values()) for i in (0, 1))
 
     # Tokens and distinct words of each class; a class of its own has one word.
@@ -208,21 +262,20 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     room = sizes.sum(1) + 1
 
     def score(group: pa.Table, known: pa.Table) -> pa.Table:
-        found = known["word"].to_numpy().view(np.uint64)
-        order = np.argsort(found)
-        found, corpus = found[order], known["count"].to_numpy()[order]
-        texts, out = as_bytes(group["text"].combine_chunks()), []
-        for i in range(0, len(texts), 64):
-            tokens = tokenize(texts[i : i + 64])
-            n = corpus[np.searchsorted(found, tokens.words)]
-            base = np.log10((n + 1) / (n_all + n_words + 1))
-            own = model.class_logs(tokens) / np.log(10) + np.log10((n + 1) / room[model.classes(tokens)])
-            sums = [np.add.reduceat(x, tokens.starts) for x in (np.ones(len(n), np.int64), (n > 0).astype(np.int64), base, own)]
-            out.append(sums)
-        n_tokens, n_known, base, own = (np.concatenate(x) for x in zip(*out))
-        everywhere = np.full(len(texts), n_all, np.int64)
+        tokens = tokenize(as_bytes(group["text"].combine_chunks()))
+        corpus = np.frombuffer(b"".join(known.sort_by("part")["counts"].to_pylist()), np.int64)
+        n, pairs, triples = corpus[np.unique(tokens.runs(), return_inverse=True)[1]].reshape(3, -1)
+        base = np.log10((n + 1) / (n_all + n_words + 1))
+        chance = np.exp(model.class_logs(tokens)) * (n + 1) / room[model.classes(tokens)]
+        for longer, shorter in ((pairs, n), (triples, pairs)):
+            context = tokens.shifted(shorter, n_texts)
+            borrowed = BORROWED[0] * (context + 1.0) ** BORROWED[1]
+            chance = (longer + borrowed * chance) / (context + borrowed)
+        each = np.ones(len(n), np.int64), (n > 0).astype(np.int64), base, np.log10(chance)
+        n_tokens, n_known, base, own = (np.add.reduceat(x, tokens.starts) for x in each)
+        everywhere = np.full(len(n_tokens), n_all, np.int64)
         columns = [group["id"], group["held_out"], n_tokens, n_known, everywhere, base, own]
         return pa.table(columns, schema=types)
 
-    known = counts.select("block", "word", "count").groupBy("block")
+    known = counts.where("block is not null").select("block", "part", "counts").groupBy("block")
     return blocks.groupBy("block").cogroup(known).applyInArrow(score, schema)
