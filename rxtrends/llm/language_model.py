@@ -30,7 +30,7 @@ OWN_CLASSES = CLASSES // 2
 #: Gradient steps. Each sees its own share of the training texts, together all of them.
 STEPS = 4
 #: Bytes of text in a block, whose words are counted and looked up together.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 6_000_000
 #: Words that a context seen ``n`` times borrows from the shorter one: the first number times
 #: ``n + 1`` to the power of the second, as different followers grow.
 BORROWED = 2.0, 0.8
@@ -62,18 +62,35 @@ class Tokens:
         out[self.starts] = first
         return out
 
-    def runs(self) -> np.ndarray:
-        """Hashes of each token, then of each with the word before it, then of each with both before it."""
+    def runs(self, n_parts: int) -> list[np.ndarray]:
+        """Hashes of each token, then of each with the word before it, then of each with both before it.
+
+        Those of pairs and triples have about 32 bits more than it takes to
+        number the ranges, so as few share one in a large corpus as in a small one.
+        """
+        rest = np.uint64((1 << 32 - min(n_parts.bit_length(), 26)) - 1)
         one, two = self.before(2)
         pairs = _mixed(self.words * _KEYS[0] ^ _mixed(one * _KEYS[1]))
         triples = _mixed(pairs * _KEYS[2] ^ _mixed(two * _KEYS[3]))
-        return np.concatenate([self.words, pairs & ~LOW_BITS, triples & ~LOW_BITS])
+        return [self.words, pairs & ~rest, triples & ~rest]
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
     return (hashes ^ hashes >> np.uint64(29)) * _KEYS[4]
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """All first bytes of the numbers, then all second ones and so on, which compresses well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unpacked(parts: list[bytes], kind: type) -> np.ndarray:
+    """The numbers of several results of :func:`_packed`, one after another."""
+    size = np.dtype(kind).itemsize
+    rows = [np.frombuffer(part, np.uint8).reshape(size, -1) for part in parts]
+    return np.ascontiguousarray(np.concatenate(rows, 1).T).view(kind).ravel()
+
+
 def tokenize(texts: list[bytes]) -> Tokens:
     """Lower-cased (A-Z) words as hashes, with a number from 0 to 31 for their last two bytes."""
     hashes, sizes = [], []
@@ -118,15 +135,16 @@ class MaxEntropy:
         for feature in every:
             total[:, :CLASSES] += np.bincount(feature * CLASSES + classes, minlength=BUCKETS * CLASSES).reshape(BUCKETS, -1)
             total[:, CLASSES] += np.bincount(feature, minlength=BUCKETS)
+        # Two numbers are added at once, as a complex one.
+        halves = CLASSES // 2
+        expected = np.zeros((BUCKETS, halves), np.complex64)
         for some in _slices(len(classes)):
             features = [f[some] for f in every]
             chances = np.exp(self.sums(features))
             chances /= chances.sum(1, keepdims=True)
             for feature in features:
-                order = np.argsort(feature.astype(np.int16), kind="stable")
-                ranked = feature[order]
-                first = np.flatnonzero(np.diff(ranked, prepend=-1))
-                total[ranked[first], :CLASSES] -= np.add.reduceat(chances.take(order, 0), first)
+                np.add.at(expected.reshape(-1), (feature[:, None] * halves + np.arange(halves)).ravel(), chances.view(np.complex64).ravel())
+        total[:, :CLASSES] -= expected.view(np.float32)
         return total
 
     def class_logs(self, tokens: Tokens) -> np.ndarray:
@@ -174,12 +192,20 @@ def _train(texts: DataFrame, model: MaxEntropy) -> MaxEntropy:
     return model
 
 
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different hashes in order, and how often each occurs."""
+    ranked = np.sort(hashes)
+    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(ranked)])
+    return ranked[first], np.diff(first, append=len(ranked))
+
+
 def _count_runs(blocks: DataFrame, n_parts: int) -> DataFrame:
     """How often each run of up to three words occurs in the training texts, told to every block that has it.
 
-    A block sends its distinct hashes, in order, cut into ``n_parts`` ranges.
-    Returned are rows with ``block``, ``part`` and ``counts`` (64-bit numbers in
-    the order of the hashes), and rows without a block that sum up single words:
+    A block sends its distinct hashes, in order, words first and triples last,
+    each of the three cut into ``n_parts`` ranges.
+    Returned are rows with ``block``, ``part`` and ``counts`` (packed 64-bit numbers
+    in the order of the hashes), and rows without a block that sum up single words:
     the most frequent of a range (``word``, ``ending``, ``count``), and for each
     ending all its words (``count``, ``words``).
     """
@@ -190,24 +216,29 @@ def _count_runs(blocks: DataFrame, n_parts: int) -> DataFrame:
     def count(group: pa.Table) -> pa.Table:
         held = np.array(group["held_out"].to_pylist(), bool)
         tokens = tokenize(as_bytes(group["text"].combine_chunks()))
-        hashes, code = np.unique(tokens.runs(), return_inverse=True)
         trained = np.repeat(~held, np.diff(tokens.starts, append=len(tokens.words)))
-        n = np.bincount(code[np.tile(trained, 3)], minlength=len(hashes)).astype(np.uint32)
-        part = ((hashes >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64)
+        found = []
+        for length, runs in enumerate(tokens.runs(n_parts)):
+            hashes, n = _distinct(runs)[0], _distinct(runs[trained])
+            times = np.zeros(len(hashes), np.uint32)
+            times[np.searchsorted(hashes, n[0])] = n[1]
+            part = (hashes >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)
+            found.append((part.astype(np.int64) + length * n_parts, hashes, times))
+        part, hashes, n = map(np.concatenate, zip(*found))
         cuts = np.flatnonzero(np.diff(part, prepend=-1))
         ranges = [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(part)])]
         columns = [[group["block"][0].as_py()] * len(cuts), part[cuts]]
-        columns += [[x[r].tobytes() for r in ranges] for x in (hashes, n)]
+        columns += [[_packed(x[r]) for r in ranges] for x in (hashes, n)]
         return pa.table([pa.array(c, f.type) for c, f in zip(columns, sent_types)], schema=sent_types)
 
     def add(group: pa.Table) -> pa.Table:
-        hashes = np.frombuffer(b"".join(group["hashes"].to_pylist()), np.uint64)
-        n = np.frombuffer(b"".join(group["n"].to_pylist()), np.uint32)
+        hashes = _unpacked(group["hashes"].to_pylist(), np.uint64)
+        n = _unpacked(group["n"].to_pylist(), np.uint32)
         found, code = np.unique(hashes, return_inverse=True)
         total = np.bincount(code, n).astype(np.int64)
         ends = np.cumsum([len(x) // 4 for x in group["n"].to_pylist()])
         rows = [
-            {"block": block, "part": part, "counts": counts.tobytes()}
+            {"block": block, "part": part, "counts": _packed(counts)}
             for block, part, counts in zip(group["block"].to_pylist(), group["part"].to_pylist(), np.split(total[code], ends[:-1]))
         ]
         known = (found & WORD > 0) & (total > 0)
@@ -238,7 +269,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     size, n_texts = texts.agg(F.sum(F.octet_length("text")), F.count_if(~F.col("held_out"))).first()
     n_blocks = int((size or 0) // BLOCK_BYTES) + 1
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")).repartition(n_blocks, "block")
-    counts = _count_runs(blocks, 2 * n_blocks)
+    counts = _count_runs(blocks, n_blocks)
     endings = counts.where("words is not null").groupBy("ending").agg(F.sum("count"), F.sum("words"))
     shares = {r[0]: (r[1], r[2]) for r in endings.collect()}
     top = counts.where("word is not null").orderBy(F.desc("count"), "word").limit(OWN_CLASSES).collect()
@@ -263,8 +294,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
 
     def score(group: pa.Table, known: pa.Table) -> pa.Table:
         tokens = tokenize(as_bytes(group["text"].combine_chunks()))
-        corpus = np.frombuffer(b"".join(known.sort_by("part")["counts"].to_pylist()), np.int64)
-        n, pairs, triples = corpus[np.unique(tokens.runs(), return_inverse=True)[1]].reshape(3, -1)
+        corpus = _unpacked(known.sort_by("part")["counts"].to_pylist(), np.int64)
+        found = []
+        for runs in tokens.runs(n_blocks):
+            hashes, code = np.unique(runs, return_inverse=True)
+            found.append(corpus[code])
+            corpus = corpus[len(hashes) :]
+        n, pairs, triples = found
         base = np.log10((n + 1) / (n_all + n_words + 1))
         chance = np.exp(model.class_logs(tokens)) * (n + 1) / room[model.classes(tokens)]
         for longer, shorter in ((pairs, n), (triples, pairs)):
