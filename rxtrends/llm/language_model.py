@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ OWN_CLASSES = CLASSES // 2
 #: Gradient steps. Each sees its own share of the training texts, together all of them.
 STEPS = 4
 #: Bytes of text in a block, whose words are counted and looked up together.
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 5_000_000
 #: Words that a context seen ``n`` times borrows from the shorter one: the first number times
 #: ``n + 1`` to the power of the second, as different followers grow.
 BORROWED = 2.0, 0.8
@@ -80,28 +81,30 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """All first bytes of the numbers, then all second ones and so on, which compresses well."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    """All first bytes of the numbers, then all second ones and so on, compressed."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
 def _unpacked(parts: list[bytes], kind: type) -> np.ndarray:
     """The numbers of several results of :func:`_packed`, one after another."""
     size = np.dtype(kind).itemsize
-    rows = [np.frombuffer(part, np.uint8).reshape(size, -1) for part in parts]
+    rows = [np.frombuffer(zstandard.decompress(part), np.uint8).reshape(size, -1) for part in parts]
     return np.ascontiguousarray(np.concatenate(rows, 1).T).view(kind).ravel()
 
 
 def tokenize(texts: list[bytes]) -> Tokens:
     """Lower-cased (A-Z) words as hashes, with a number from 0 to 31 for their last two bytes."""
-    hashes, sizes = [], []
+    words, ends = [], []
     for text in texts:
-        words = text.lower().split()
-        joined = np.frombuffer(b"\0" + b" ".join([*words, b""]), np.uint8).astype(np.uint64)
-        last = np.flatnonzero(joined == 32) - 1
-        endings = (joined[last] * np.uint64(7) + joined[last - 1]) % np.uint64(OWN_CLASSES)
-        hashes += [hashed(words) & ~LOW_BITS | WORD | endings[: len(words)], [END]]
-        sizes.append(len(words) + 1)
-    return Tokens(np.concatenate([np.asarray(h, np.uint64) for h in hashes]), np.cumsum(sizes) - sizes)
+        words += text.lower().split()
+        ends.append(len(words))
+        words.append(b"")
+    joined = np.frombuffer(b"\0" + b" ".join([*words, b""]), np.uint8)
+    last = np.flatnonzero(joined == 32) - 1
+    endings = (joined[last] * np.uint8(7) + joined[last - 1]) % np.uint8(OWN_CLASSES)
+    found = hashed(words) & ~LOW_BITS | WORD | endings
+    found[ends] = END
+    return Tokens(found, np.array([0, *ends[:-1]]) + (np.arange(len(ends)) > 0))
 
 
 @dataclass
@@ -233,10 +236,10 @@ def _count_runs(blocks: DataFrame, n_parts: int) -> DataFrame:
 
     def add(group: pa.Table) -> pa.Table:
         hashes = _unpacked(group["hashes"].to_pylist(), np.uint64)
-        n = _unpacked(group["n"].to_pylist(), np.uint32)
+        n = [_unpacked([part], np.uint32) for part in group["n"].to_pylist()]
         found, code = np.unique(hashes, return_inverse=True)
-        total = np.bincount(code, n).astype(np.int64)
-        ends = np.cumsum([len(x) // 4 for x in group["n"].to_pylist()])
+        total = np.bincount(code, np.concatenate(n)).astype(np.int64)
+        ends = np.cumsum([len(part) for part in n])
         rows = [
             {"block": block, "part": part, "counts": _packed(counts)}
             for block, part, counts in zip(group["block"].to_pylist(), group["part"].to_pylist(), np.split(total[code], ends[:-1]))
@@ -269,7 +272,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     size, n_texts = texts.agg(F.sum(F.octet_length("text")), F.count_if(~F.col("held_out"))).first()
     n_blocks = int((size or 0) // BLOCK_BYTES) + 1
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")).repartition(n_blocks, "block")
-    counts = _count_runs(blocks, n_blocks)
+    n_parts = n_blocks // 2 + 1
+    counts = _count_runs(blocks, n_parts)
     endings = counts.where("words is not null").groupBy("ending").agg(F.sum("count"), F.sum("words"))
     shares = {r[0]: (r[1], r[2]) for r in endings.collect()}
     top = counts.where("word is not null").orderBy(F.desc("count"), "word").limit(OWN_CLASSES).collect()
@@ -296,7 +300,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
         tokens = tokenize(as_bytes(group["text"].combine_chunks()))
         corpus = _unpacked(known.sort_by("part")["counts"].to_pylist(), np.int64)
         found = []
-        for runs in tokens.runs(n_blocks):
+        for runs in tokens.runs(n_parts):
             hashes, code = np.unique(runs, return_inverse=True)
             found.append(corpus[code])
             corpus = corpus[len(hashes) :]
