@@ -169,8 +169,9 @@ def judge(
     """``id``, :data:`COUNTS`, ``base_failed``, ``failed_rules`` and ``kept`` per row of ``docs``.
 
     Cutoffs are fitted on the labelled texts that pass the base rules (see
-    :func:`fit_cutoffs`). Null texts count as empty and fail; rows with a null
-    or unlabelled stratum meet the base rules only.
+    :func:`fit_cutoffs`). Null texts count as empty and fail. Rows with a null
+    stratum form one of their own; those of a stratum without labels meet the
+    base rules only.
     """
     counts = stored(count_texts(docs, id_column, text_column, stratum_column), "text-counts")
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("good")).where("good is not null")
