@@ -14,13 +14,14 @@ SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 #: What each rule measures, all rising with doubt: shares and lengths of a text's counts.
+#: Without words there is nothing to measure: the result is null, which counts as 1.
 MEASURES = {
-    "repetition": "n_repeat_words / n_words",
-    "repeated_lines": "n_dup_lines / (n_dup_lines + n_words)",
-    "symbols": "n_symbols / word_chars",
-    "long_words": "1 - 1 / (word_chars / n_words)",
-    "short_words": "1 / (word_chars / n_words)",
-    "few_words": "1 / n_words",
+    "repetition": "n_repeat_words / nullif(n_words, 0)",
+    "repeated_lines": "n_dup_lines / (n_dup_lines + nullif(n_words, 0))",
+    "symbols": "n_symbols / nullif(word_chars, 0)",
+    "long_words": "1 - 1 / (word_chars / nullif(n_words, 0))",
+    "short_words": "1 / (word_chars / nullif(n_words, 0))",
+    "few_words": "1 / nullif(n_words, 0)",
 }
 #: Thresholds are tried at these steps of a measure, which lies between 0 and 1.
 STEPS = 1000

@@ -183,6 +183,17 @@ def test_quality_rules_stop_where_their_bad_texts_do(spark):
     assert quality.fit_cutoffs(known) == {("s", "symbols"): 60 * quality.STEPS // 285}
 
 
+def test_texts_without_words_are_judged_next_to_fitted_cutoffs(spark):
+    # Made-up texts: the bad ones are full of symbols, so a cutoff is found for their language.
+    texts = [" ".join(f"word{j}" if i % 5 else f"#$*|{j}" for j in range(i, i + 12)) for i in range(2000)]
+    rows = [(i, text, "en", int(i % 5 > 0)) for i, text in enumerate(texts)]
+    rows += [(2000 + i, text, "en", None) for i, text in enumerate((None, "", " \n\t"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    judged = {r.id: r for r in quality.judge(docs.drop("quality"), docs.select("doc_id", "quality")).collect()}
+    assert len(judged) == 2003 and any(r.failed_rules for r in judged.values() if not r.base_failed)
+    assert all(judged[i].base_failed and not judged[i].kept and judged[i].n_words == 0 for i in range(2000, 2003))
+
+
 def test_fingerprints_follow_content_not_offset(docs):
     pick = random.Random(4)
     text = " ".join("".join(pick.choice("abcdefghij") for _ in range(6)) for _ in range(60)).encode()
