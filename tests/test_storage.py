@@ -1,6 +1,7 @@
 """Part replacement that survives a stop, and readers that refuse what they cannot read."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -101,3 +102,18 @@ def test_export_drops_the_file_of_an_emptied_cohort(spark, scratch):
         assert {r[0] for r in spark.read.csv(f"{scratch}/csv").select("cohort").collect()} == {"one"}
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_record_is_one_file_without_joining_in_one_task(spark, scratch, monkeypatch):
+    table = PartTable(f"{scratch}/table", SCHEMA, ("part", "year"))
+    real, plans = DataFrameWriter.parquet, {}
+
+    def parquet(self, path, *args, **kwargs):
+        plans[path] = self._df._jdf.queryExecution().executedPlan().toString()
+        return real(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    table.replace(spark.createDataFrame([(1, "a", 1), (2, "b", 1)], SCHEMA), _parts(spark, ("c", 3)))
+    record = plans[f"{table.path}/record"]
+    assert "Join" in record and "Coalesce" not in record
+    assert len(list(Path(table.path, "record").glob("part-*"))) == 1
